@@ -1,0 +1,123 @@
+"""Batch replay of the watermarked Silver streams.
+
+A stream's output depends on its micro-batch boundaries through the
+watermark: batch b sees W(b) = (latest event time of all rows of earlier
+batches) - delay, drops rows at or before W(b), and a de-duplicated pair is
+kept from the earliest batch that holds it.  Given each row's batch (here the
+minute of its arrival), these functions compute that output exactly as a
+batch job, for backfills and audits of the streaming tables.
+
+The per-batch table has one row per batch, so its size is bounded by the
+stream's duration (a month of minutes is 44,640 rows) and not by the data; it
+is broadcast only after that bound is checked.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lakeforge.operators.dedupe import dedupe_by_key
+from lakeforge.schemas import TELEMETRY_COLUMNS
+
+DEFAULT_DELAY = "10 minutes"
+MAX_BROADCAST_BATCHES = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def arrival_batch(arrival: Column, unit: str = "minute") -> Column:
+    """The micro-batch of a row: the start of its arrival ``unit``."""
+    return F.date_trunc(unit, arrival)
+
+
+def batch_watermarks(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch") -> DataFrame:
+    """One row per batch with its watermark W (NULL for the first batch)."""
+    per_batch = rows.groupBy(batch).agg(F.max("timestamp").alias("_max_ts"))
+    w = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.max("_max_ts").over(w)
+    return per_batch.select(batch, (seen - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
+
+
+def final_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """One row: the watermark after the last batch."""
+    return rows.agg((F.max("timestamp") - F.expr(f"INTERVAL {delay}")).alias("_final_watermark"))
+
+
+def with_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch") -> DataFrame:
+    marks = broadcast_if_small(batch_watermarks(rows, delay, batch), MAX_BROADCAST_BATCHES)
+    return rows.join(marks, batch, "left")
+
+
+def is_late(ts: Column = F.col("timestamp"), watermark: Column = F.col("_watermark")) -> Column:
+    return F.coalesce(ts <= watermark, F.lit(False))
+
+
+def dedupe_replay(rows: DataFrame, keys: list[str] | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """The de-duplicated stream's rows: late rows dropped, one row per key from its earliest batch.
+
+    ``rows`` are Silver rows with a ``_batch`` column.  Keys match NULL to NULL.
+    """
+    return dedupe_marked(with_watermark(rows, delay), keys)
+
+
+def dedupe_marked(marked: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """As ``dedupe_replay`` for rows that already carry their batch's ``_watermark``."""
+    keys = keys or ["vehicle_id", "timestamp"]
+    marked = marked.where(~is_late()).withColumn("_order", -F.unix_micros("_batch"))
+    rest = [c for c in TELEMETRY_COLUMNS if c not in keys]
+    kept = dedupe_by_key(marked.select(*keys, "_order", *rest), keys, ["_order"] + rest)
+    return kept.select(*TELEMETRY_COLUMNS)
+
+
+def late_rows(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Every row the de-duplicated stream drops as late, with its batch, watermark and lateness."""
+    marked = with_watermark(rows, delay).where(is_late())
+    lag = F.floor((F.unix_micros("_batch") - F.unix_micros("timestamp")) / F.lit(1_000_000)).cast("bigint")
+    return marked.select(
+        "vehicle_id",
+        "timestamp",
+        F.col("_batch").alias("arrival_minute"),
+        F.col("_watermark").alias("watermark"),
+        lag.alias("lag_seconds"),
+    )
+
+
+def window_replay(
+    rows: DataFrame,
+    keep: Column,
+    key: str,
+    measure: str,
+    width: str = "10 minutes",
+    delay: str = DEFAULT_DELAY,
+) -> DataFrame:
+    """The closed windows an append-mode windowed aggregation emits over the whole stream.
+
+    The watermark is taken over all rows, before ``keep`` selects the rows
+    that are aggregated; a row is dropped when its window ends at or before
+    its batch's watermark; only windows ending at or before the final
+    watermark are emitted.
+    """
+    final = final_watermark(rows, delay)
+    marked = with_watermark(rows, delay).where(keep & F.col("timestamp").isNotNull())
+    marked = marked.withColumn("_w", F.window("timestamp", width))
+    marked = marked.where(~F.coalesce(F.col("_w.end") <= F.col("_watermark"), F.lit(False)))
+    agg = marked.groupBy(key, "_w").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(measure).alias(f"avg_{measure}"),
+        F.max(measure).alias(f"max_{measure}"),
+    )
+    agg = agg.join(F.broadcast(final), F.col("_w.end") <= F.col("_final_watermark"), "left_semi")
+    return agg.select(
+        key,
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "readings",
+        f"avg_{measure}",
+        f"max_{measure}",
+    )
