@@ -22,28 +22,27 @@ UNKNOWN_STATION = "UNKNOWN_STATION"
 
 
 def parse_event_time(text: Column) -> Column:
-    """ISO-like UTC text to a timestamp; anything else, or an impossible instant, is NULL."""
-    date = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    fraction = F.rpad(F.regexp_extract(text, EVENT_TIME_PATTERN, 4), 6, "0")
-    normal = F.concat(date, F.lit(" "), clock, F.lit("."), fraction)
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN),
-        F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-    ).cast("timestamp")
-
-
-def _typed(v: Column, kind: str) -> Column:
+    """ISO-like UTC text to a timestamp; anything else, or an impossible instant, is NULL.
+
+    The shape is checked by one regular expression; the cast then rejects
+    impossible dates and times and reads an optional trailing Z as UTC.
+    """
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
+
+
+def _typed(v: Column, t: Column, kind: str) -> Column:
+    """Value ``v`` (a variant) whose variant type is ``t``, when its JSON kind fits ``kind``."""
     if kind == "string":
-        return J.as_string(v)
+        return F.when(t == "STRING", F.variant_get(v, "$", "string"))
     if kind == "int":
-        return J.as_int32(v)
+        return F.when(t == "BIGINT", F.try_variant_get(v, "$", "int"))
     if kind == "double":
-        return J.as_double(v)
+        number = (t == "BIGINT") | (t == "DOUBLE") | (t == "FLOAT") | t.startswith("DECIMAL")
+        return F.when(number, F.try_variant_get(v, "$", "double"))
     if kind == "boolean":
-        return J.as_boolean(v)
+        return F.when(t == "BOOLEAN", F.variant_get(v, "$", "boolean"))
     if kind == "timestamp":
-        return parse_event_time(J.as_string(v))
+        return parse_event_time(F.when(t == "STRING", F.variant_get(v, "$", "string")))
     raise ValueError(kind)
 
 
@@ -60,11 +59,26 @@ def parse_events(
     integer, the text "true") are NULL.  Text that is not a JSON object gives
     a row of NULLs.  Unknown fields are ignored.  ``keep`` lists input
     columns carried through unchanged (for example an arrival time).
+
+    The text is parsed once; each field's value and variant type are
+    projected once and then converted, so no field is looked up twice.
     """
-    v = J.parse(F.col(column))
-    cols = [F.col(c) for c in (keep or [])]
-    cols += [_typed(J.field(F.col("_v"), name), kind).cast(spark_type(kind)).alias(name) for name, kind in fields]
-    return df.withColumn("_v", v).select(*cols)
+    keep = keep or []
+    parsed = df.select(*keep, J.parse(F.col(column)).alias("_v"))
+    values = parsed.select(
+        *keep, *[J.field(F.col("_v"), name).alias(f"_f{i}") for i, (name, _) in enumerate(fields)]
+    )
+    typed = values.select(
+        *keep, *[F.col(f"_f{i}") for i in range(len(fields))],
+        *[F.schema_of_variant(F.col(f"_f{i}")).alias(f"_t{i}") for i in range(len(fields))],
+    )
+    return typed.select(
+        *keep,
+        *[
+            _typed(F.col(f"_f{i}"), F.col(f"_t{i}"), kind).cast(spark_type(kind)).alias(name)
+            for i, (name, kind) in enumerate(fields)
+        ],
+    )
 
 
 def _blank(c: Column) -> Column:

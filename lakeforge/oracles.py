@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each constant reads the input tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.telemetry import refine
 from lakeforge.operators.replay import arrival_batch
 from lakeforge.session import ensure_utc, table_path
+from lakeforge.sources.tables import spread
 
 FEED = "telemetry_feed"
 MANUAL = "telemetry_manual"
@@ -29,7 +30,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def bronze_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows (raw_json) with their arrival time: broker time, or added_at for hand-added events."""
-    feed = table(spark, folder, FEED).select(
+    feed = spread(table(spark, folder, FEED).select("value", "timestamp")).select(
         F.col("value").cast("string").alias("raw_json"), F.col("timestamp").alias("_arrival")
     )
     manual = table(spark, folder, MANUAL).select("raw_json", F.col("added_at").alias("_arrival"))
