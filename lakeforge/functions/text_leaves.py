@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's helpers with the UDF, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,12 +62,12 @@ def normalise_text(text: str | None, template: str | None = None) -> str | None:
     return json.dumps(out, ensure_ascii=False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalise_udf(docs: pd.Series) -> pd.Series:
     return docs.map(normalise_text)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalise_with_template_udf(docs: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([normalise_text(d, t) for d, t in zip(docs, templates)], index=docs.index)
 

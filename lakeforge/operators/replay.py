@@ -54,8 +54,9 @@ def with_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_b
     return rows.join(marks, batch, "left")
 
 
-def is_late(ts: Column = F.col("timestamp"), watermark: Column = F.col("_watermark")) -> Column:
-    return F.coalesce(ts <= watermark, F.lit(False))
+def is_late(ts: str = "timestamp", watermark: str = "_watermark") -> Column:
+    """At or before the batch's watermark (never for a NULL time or the first batch)."""
+    return F.coalesce(F.col(ts) <= F.col(watermark), F.lit(False))
 
 
 def dedupe_replay(rows: DataFrame, keys: list[str] | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
