@@ -36,10 +36,16 @@ def arrival_batch(arrival: Column, unit: str = "minute") -> Column:
     return F.date_trunc(unit, arrival)
 
 
-def batch_watermarks(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch") -> DataFrame:
-    """One row per batch with its watermark W (NULL for the first batch)."""
+def batch_watermarks(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch", lag: int = 0) -> DataFrame:
+    """One row per batch with its watermark W (NULL for the first batch).
+
+    With ``lag=1`` W is that of the previous batch: Spark's streaming
+    operators drop late rows by the watermark the previous micro-batch used
+    and evict state by the current one, so a running stream keeps rows up to
+    one batch later than the rule with ``lag=0``.
+    """
     per_batch = rows.groupBy(batch).agg(F.max("timestamp").alias("_max_ts"))
-    w = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1 - lag)
     seen = F.max("_max_ts").over(w)
     return per_batch.select(batch, (seen - F.expr(f"INTERVAL {delay}")).alias("_watermark"))
 
@@ -49,8 +55,9 @@ def final_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     return rows.agg((F.max("timestamp") - F.expr(f"INTERVAL {delay}")).alias("_final_watermark"))
 
 
-def with_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch") -> DataFrame:
-    marks = broadcast_if_small(batch_watermarks(rows, delay, batch), MAX_BROADCAST_BATCHES)
+def with_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch", lag: int = 0) -> DataFrame:
+    """Rows with their batch's ``_watermark`` (see ``batch_watermarks``)."""
+    marks = broadcast_if_small(batch_watermarks(rows, delay, batch, lag), MAX_BROADCAST_BATCHES)
     return rows.join(marks, batch, "left")
 
 
@@ -59,12 +66,12 @@ def is_late(ts: str = "timestamp", watermark: str = "_watermark") -> Column:
     return F.coalesce(F.col(ts) <= F.col(watermark), F.lit(False))
 
 
-def dedupe_replay(rows: DataFrame, keys: list[str] | None = None, delay: str = DEFAULT_DELAY) -> DataFrame:
+def dedupe_replay(rows: DataFrame, keys: list[str] | None = None, delay: str = DEFAULT_DELAY, lag: int = 0) -> DataFrame:
     """The de-duplicated stream's rows: late rows dropped, one row per key from its earliest batch.
 
     ``rows`` are Silver rows with a ``_batch`` column.  Keys match NULL to NULL.
     """
-    return dedupe_marked(with_watermark(rows, delay), keys)
+    return dedupe_marked(with_watermark(rows, delay, lag=lag), keys)
 
 
 def dedupe_marked(marked: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -96,6 +103,7 @@ def window_replay(
     measure: str,
     width: str = "10 minutes",
     delay: str = DEFAULT_DELAY,
+    lag: int = 0,
 ) -> DataFrame:
     """The closed windows an append-mode windowed aggregation emits over the whole stream.
 
@@ -105,7 +113,7 @@ def window_replay(
     watermark are emitted.
     """
     final = final_watermark(rows, delay)
-    marked = with_watermark(rows, delay).where(keep & F.col("timestamp").isNotNull())
+    marked = with_watermark(rows, delay, lag=lag).where(keep & F.col("timestamp").isNotNull())
     marked = marked.withColumn("_w", F.window("timestamp", width))
     marked = marked.where(~F.coalesce(F.col("_w.end") <= F.col("_watermark"), F.lit(False)))
     agg = marked.groupBy(key, "_w").agg(
