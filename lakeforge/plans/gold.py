@@ -227,10 +227,15 @@ def station_dim_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_driver_asof(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct reading with the driver name valid at its time, from the replayed history."""
+    """Each distinct reading with the driver name valid at its time, from the replayed history.
+
+    The final history of the day-by-day replay is computed in one pass
+    (``scd2.replay_closed_form``, equal to the sequential replay), since only
+    the last day's dimension is needed here.
+    """
     silver = inp.silver(spark, folder)
-    out = new_run_dir(spark, "driver-asof")
-    history = replay_driver_days(spark, _driver_versions(spark, folder), silver, out, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    members = scd2.daily_members(silver, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    history = scd2.replay_closed_form(_driver_versions(spark, folder), members)
     readings = star.distinct_readings(silver).where(F.col("driver_id").isNotNull() & F.col("timestamp").isNotNull())
     named = scd2.name_as_of(readings.select("vehicle_id", "driver_id", "station_id", "timestamp"), scd2.version_histories(history))
     return named.select("vehicle_id", "driver_id", "station_id", "timestamp", "driver_name")
