@@ -73,13 +73,20 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the cluster's parallelism.
+    """Give a scan at least as many splits as the cluster has cores.
 
-    A large table already arrives in many splits and is left as it is; a
-    small table stored as one row group would otherwise be parsed by a
-    single task.
+    A large table already arrives in many splits and is returned as it is.
+    A small table stored as one row group would be parsed by a single task;
+    it is repartitioned and written once to the session's work folder, then
+    read back.  A plain ``repartition`` would not do: filters on parsed
+    columns are pushed below it and evaluated before the shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    from lakeforge.session import new_run_dir
+
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    path = f"{new_run_dir(spark, 'spread')}/rows"
+    df.repartition(parallelism).write.parquet(path)
+    return spark.read.parquet(path)
