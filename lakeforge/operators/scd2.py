@@ -55,19 +55,18 @@ def changed_members(dim: DataFrame, incoming: DataFrame, key: str = KEY) -> Data
 
 
 def new_or_changed(dim: DataFrame, incoming: DataFrame, key: str = KEY) -> DataFrame:
-    """Incoming members with no current version of equal hash; is_new when none is current at all."""
-    cur = rehash(dim).where(F.col("is_current"))
-    same = cur.select(F.col(key).alias("_ck"), F.col("_hash").alias("_ch"))
-    needs = incoming.join(same, F.col(key).eqNullSafe(F.col("_ck")) & (F.col("_hash") == F.col("_ch")), "left_anti")
-    ids = cur.select(F.col(key).alias("_ck")).distinct()
-    known = needs.join(ids, F.col(key).eqNullSafe(F.col("_ck")), "left_semi").select(key).withColumn("_known", F.lit(True))
-    out = needs.alias("n").join(known.alias("k"), F.col(f"n.{key}").eqNullSafe(F.col(f"k.{key}")), "left")
-    return out.select(
-        F.col(f"n.{key}").alias(key),
-        F.col(f"n.{TRACKED}").alias(TRACKED),
-        F.col("n._hash").alias("_hash"),
-        F.col("k._known").isNull().alias("is_new"),
+    """Incoming members with no current version of equal hash; is_new when none is current at all.
+
+    One null-safe left join of the members with the current versions and one
+    aggregation per member decide both.
+    """
+    cur = rehash(dim).where(F.col("is_current")).select(F.col(key).alias("_ck"), F.col("_hash").alias("_ch"), F.lit(1).alias("_m"))
+    joined = incoming.join(cur, F.col(key).eqNullSafe(F.col("_ck")), "left")
+    per_member = joined.groupBy(key, TRACKED, "_hash").agg(
+        F.coalesce(F.max(F.col("_ch") == F.col("_hash")), F.lit(False)).alias("_same"),
+        F.count("_m").alias("_versions"),
     )
+    return per_member.where(~F.col("_same")).select(key, TRACKED, "_hash", (F.col("_versions") == 0).alias("is_new"))
 
 
 def _open_versions(members: DataFrame, as_of: str | datetime) -> DataFrame:
