@@ -72,20 +72,25 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many splits as the cluster has cores.
-
-    A large table already arrives in many splits and is returned as it is.
-    A small table stored as one row group would be parsed by a single task;
-    it is repartitioned and written once to the session's work folder, then
-    read back.  A plain ``repartition`` would not do: filters on parsed
-    columns are pushed below it and evaluated before the shuffle.
+SMALL_SCAN_SPLITS = 16
+
+
+def spread(df: DataFrame, small_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
+    """Give a tiny scan as many splits as the cluster has cores.
+
+    A scan with ``small_splits`` splits or more (or one per core already) is
+    returned as it is, so a large table is never copied.  A tiny table stored
+    as one row group would be parsed by a single task; it is repartitioned
+    and written once to the session's work folder, then read back.  A plain
+    ``repartition`` would not do: filters on parsed columns are pushed below
+    it and evaluated before the shuffle.
     """
     from lakeforge.session import new_run_dir
 
     spark = df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    splits = df.rdd.getNumPartitions()
+    if splits >= parallelism or splits >= small_splits:
         return df
     path = f"{new_run_dir(spark, 'spread')}/rows"
     df.repartition(parallelism).write.parquet(path)
