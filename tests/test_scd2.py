@@ -80,18 +80,15 @@ def test_name_changing_and_back_gives_three_versions(spark):
 
 def test_daily_replay_equals_its_closed_form(spark, odd, small):
     for folder in (small, odd):
-        versions = inp.table(spark, folder, inp.DRIVER_VERSIONS).select(*scd2.DRIVER_DIM_COLUMNS) if hasattr(scd2, "DRIVER_DIM_COLUMNS") else None
         versions = inp.table(spark, folder, inp.DRIVER_VERSIONS).select("driver_id", "driver_name", "effective_from", "_hash", "surrogate_key", "effective_to", "is_current")
         silver = inp.silver(spark, folder)
         out = new_run_dir(spark, "test-replay")
         iterative = gold.replay_driver_days(spark, versions, silver, out, "2026-03-01", "2026-03-30")
         closed = scd2.replay_closed_form(versions, scd2.daily_members(silver, "2026-03-01", "2026-03-30"))
         assert sorted(map(tuple, iterative.collect()), key=str) == sorted(map(tuple, closed.collect()), key=str)
-        current = iterative.where("is_current").groupBy(F.col("driver_id")).count().where("count > 1").collect()
         old_keys = {r[0] for r in versions.select("surrogate_key").collect()}
         new_keys = [r[0] for r in iterative.join(versions.select("surrogate_key"), "surrogate_key", "left_anti").select("surrogate_key").collect()]
         assert len(new_keys) == len(set(new_keys)) and not (set(new_keys) & old_keys)
-        assert all(r["driver_id"] is not None or True for r in current)
 
 
 def test_initial_load_is_written_only_once(spark, small):
@@ -102,3 +99,59 @@ def test_initial_load_is_written_only_once(spark, small):
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
     assert all(r["is_current"] and r["effective_to"] is None for r in first)
     assert len({r["driver_id"] for r in first}) == len(first)
+
+
+def _sha(name):
+    import hashlib
+
+    return hashlib.sha256(("NA" if name is None else name).encode()).hexdigest()
+
+
+def _load(dim, members, as_of):
+    """One incremental load, stated row by row: expire changed current versions, add new ones."""
+    out = []
+    for v in dim:
+        v = dict(v, _hash=_sha(v["driver_name"]))
+        m = members.get(v["driver_id"], ...)
+        if v["is_current"] and m is not ... and _sha(m) != v["_hash"]:
+            v.update(is_current=False, effective_to=as_of)
+        out.append(v)
+    for driver, name in members.items():
+        if not any(v["is_current"] and v["driver_id"] == driver and v["_hash"] == _sha(name) for v in dim_current(dim)):
+            out.append(dict(driver_id=driver, driver_name=name, effective_from=as_of, _hash=_sha(name), surrogate_key=None,
+                            effective_to=None, is_current=True))
+    return out
+
+
+def dim_current(dim):
+    return [dict(v, _hash=_sha(v["driver_name"])) for v in dim if v["is_current"]]
+
+
+def test_daily_replay_matches_sequential_model(spark, small, odd):
+    import event_model as M
+    import pyarrow.parquet as pq
+
+    for folder in (small, odd):
+        dim = pq.read_table(f"{folder}/driver_versions.parquet").to_pylist()
+        for v in dim:
+            for c in ("effective_from", "effective_to"):
+                if v[c] is not None:
+                    v[c] = v[c].replace(tzinfo=None)
+        texts = [x.decode() for x in pq.read_table(f"{folder}/telemetry_feed.parquet", columns=["value"]).column("value").to_pylist()]
+        texts += pq.read_table(f"{folder}/telemetry_manual.parquet", columns=["raw_json"]).column("raw_json").to_pylist()
+        rows = [M.repair(M.parse(t)) for t in texts]
+        day = dt.date(2026, 3, 1)
+        while day <= dt.date(2026, 3, 30):
+            latest = {}
+            for r in rows:
+                if r["timestamp"] is not None and r["timestamp"].date() == day:
+                    key = (r["timestamp"], r["driver_name"] is not None, r["driver_name"] or "")
+                    if r["driver_id"] not in latest or key > latest[r["driver_id"]][0]:
+                        latest[r["driver_id"]] = (key, r["driver_name"])
+            dim = _load(dim, {k: v[1] for k, v in latest.items()}, dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+            day += dt.timedelta(days=1)
+        cols = ["driver_id", "driver_name", "effective_from", "_hash", "effective_to", "is_current"]
+        want = sorted((tuple(v[c] for c in cols) for v in dim), key=str)
+        got_df = gold.dim_driver_daily_replay(spark, folder)
+        got = sorted((tuple(r[c] for c in cols) for r in got_df.collect()), key=str)
+        assert got == want
