@@ -88,10 +88,12 @@ def approx_daily_active(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def ingestion_lag_percentiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
+def ingestion_lag_percentiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Daily approximate percentiles of broker arrival time minus event time, in seconds.
 
-    Only the event time is parsed from each payload.
+    Only the event time is parsed from each payload.  ``accuracy`` 1000 bounds
+    the rank error at 0.1% of a day's records, ten times inside the 1% that
+    the report needs, with a smaller sketch per day.
     """
     parsed = parse_events(
         records.select(F.col("value").cast("string").alias("raw_json"), F.col("timestamp").alias("_arrival")),
