@@ -106,22 +106,34 @@ class RepairRules:
 TELEMETRY_RULES = RepairRules()
 
 
-def repair_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
-    """The repaired value of every repaired column, as expressions over parsed columns.
+def clamp_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """Caps ``soc`` at its maximum (NULL to its default) and floors odometer and speed at 0.
 
-    ``when``/``otherwise`` is used rather than ``least``/``greatest`` or
-    ``fillna``: those skip NULL or also replace NaN.
+    ``when``/``otherwise`` is used rather than ``least``/``greatest``: those
+    skip NULL, which would turn a missing charge into the cap.
     """
     c = F.col
-    station_id = F.when(_blank(c("station_id")), F.lit(r.unknown_station)).otherwise(c("station_id"))
-    unknown = station_id == r.unknown_station
-    out: dict[str, Column] = {
+    out = {
         "soc": F.when(c("soc").isNull(), F.lit(r.soc_default))
         .when(c("soc") > r.soc_max, F.lit(r.soc_max))
         .otherwise(c("soc")),
-        "year": F.coalesce(c("year"), F.lit(r.year_default)),
-        "battery_kwh": F.coalesce(c("battery_kwh"), F.lit(r.battery_default)),
-        "is_charging": F.coalesce(c("is_charging"), F.lit(False)),
+    }
+    for name in r.floor_zero:
+        out[name] = F.when(c(name).isNull() | (c(name) < 0), F.lit(0.0)).otherwise(c(name))
+    return out
+
+
+def unknown_member_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """A blank station becomes the unknown member, whose attributes are all reset.
+
+    The test reads the id after replacement, so an input that already names
+    the unknown member is reset too; known stations get defaults only where
+    values are missing.
+    """
+    c = F.col
+    station_id = F.when(_blank(c("station_id")), F.lit(r.unknown_station)).otherwise(c("station_id"))
+    unknown = station_id == r.unknown_station
+    return {
         "station_id": station_id,
         "station_name": F.when(unknown | _blank(c("station_name")), F.lit(r.unknown_station_name)).otherwise(
             c("station_name")
@@ -129,20 +141,74 @@ def repair_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
         "station_power_kw": F.when(unknown, F.lit(0)).otherwise(F.coalesce(c("station_power_kw"), F.lit(0))),
         "station_lat": F.when(unknown, F.lit(0.0)).otherwise(F.coalesce(c("station_lat"), F.lit(0.0))),
         "station_lon": F.when(unknown, F.lit(0.0)).otherwise(F.coalesce(c("station_lon"), F.lit(0.0))),
-        "vin": F.when(_blank(c("vin")), F.concat(F.lit(r.vin_prefix), c("vehicle_id"))).otherwise(c("vin")),
+    }
+
+
+def fill_blank_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """Blank (NULL or empty, not white space) make and model become constants."""
+    c = F.col
+    return {
         "make": F.when(_blank(c("make")), F.lit(r.make_default)).otherwise(c("make")),
         "model": F.when(_blank(c("model")), F.lit(r.model_default)).otherwise(c("model")),
+    }
+
+
+def fill_derived_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """Blank vin and driver name become a prefix plus the row's id (NULL when the id is NULL)."""
+    c = F.col
+    return {
+        "vin": F.when(_blank(c("vin")), F.concat(F.lit(r.vin_prefix), c("vehicle_id"))).otherwise(c("vin")),
         "driver_name": F.when(_blank(c("driver_name")), F.concat(F.lit(r.driver_prefix), c("driver_id"))).otherwise(
             c("driver_name")
         ),
     }
-    for name in r.floor_zero:
-        out[name] = F.when(c(name).isNull() | (c(name) < 0), F.lit(0.0)).otherwise(c(name))
+
+
+def fill_null_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """Typed defaults for missing numbers and the charging flag (``coalesce``, which keeps NaN)."""
+    c = F.col
+    out = {
+        "year": F.coalesce(c("year"), F.lit(r.year_default)),
+        "battery_kwh": F.coalesce(c("battery_kwh"), F.lit(r.battery_default)),
+        "is_charging": F.coalesce(c("is_charging"), F.lit(False)),
+    }
     for name in r.zero_default:
         out[name] = F.coalesce(c(name), F.lit(0.0))
     return out
 
 
+def clamp_ranges(df: DataFrame, rules: RepairRules = TELEMETRY_RULES) -> DataFrame:
+    return df.withColumns(clamp_columns(rules))
+
+
+def unknown_member(df: DataFrame, rules: RepairRules = TELEMETRY_RULES) -> DataFrame:
+    return df.withColumns(unknown_member_columns(rules))
+
+
+def fill_blank(df: DataFrame, rules: RepairRules = TELEMETRY_RULES) -> DataFrame:
+    return df.withColumns(fill_blank_columns(rules))
+
+
+def fill_derived(df: DataFrame, rules: RepairRules = TELEMETRY_RULES) -> DataFrame:
+    return df.withColumns(fill_derived_columns(rules))
+
+
+def fill_nulls(df: DataFrame, rules: RepairRules = TELEMETRY_RULES) -> DataFrame:
+    return df.withColumns(fill_null_columns(rules))
+
+
+def repair_columns(r: RepairRules = TELEMETRY_RULES) -> dict[str, Column]:
+    """Every repaired column as an expression over the parsed columns.
+
+    The rule families touch disjoint columns and read only parsed values, so
+    applying them in one projection equals applying them one after another.
+    """
+    out: dict[str, Column] = {}
+    for family in (clamp_columns, unknown_member_columns, fill_blank_columns, fill_derived_columns, fill_null_columns):
+        out.update(family(r))
+    return out
+
+
 def conform_schema(df: DataFrame, fields: list[tuple[str, str]] = TELEMETRY_FIELDS, keep: list[str] | None = None) -> DataFrame:
     """Select the expected columns in order, adding any missing one as a typed NULL."""
     present = set(df.columns)

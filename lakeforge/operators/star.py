@@ -77,6 +77,17 @@ def lookup_driver_key(facts: DataFrame, current_keys: DataFrame) -> DataFrame:
     return facts.join(keys, "driver_id", "left")
 
 
+def lookup_time_key(facts: DataFrame, times: DataFrame) -> DataFrame:
+    """Adds time_sk from the time dimension by exact timestamp (NULL when unmatched).
+
+    ``fact_readings`` computes the same key directly, since the time key is
+    the instant in microseconds and the time dimension is about as large as
+    the fact: the join would be a second shuffle of the whole fact.
+    """
+    keys = times.select("timestamp", F.col("surrogate_key").alias("time_sk")).where(F.col("timestamp").isNotNull())
+    return facts.join(keys, "timestamp", "left")
+
+
 def fact_readings(silver: DataFrame, current_keys: DataFrame, as_of: str | datetime) -> DataFrame:
     """Distinct readings with driver and time keys, audit columns and a unique fact_id."""
     readings = distinct_readings(silver)

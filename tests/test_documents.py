@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import store_model as SM
 from lakeforge.functions.text_leaves import normalise, normalise_text
-from lakeforge.operators import forms, search, store
+from lakeforge.operators import search, store
 from lakeforge.plans import documents as jobs
 from lakeforge.session import new_run_dir
 from lakeforge.sources.documents import export_matches

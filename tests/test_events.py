@@ -107,3 +107,11 @@ def test_calendar_of_a_sunday_and_of_null(spark):
     rows = calendar_attributes(df).orderBy(F.col("timestamp").asc_nulls_last()).collect()
     assert rows[0]["day_of_week"] == "Sunday" and rows[0]["is_weekend"] is True and rows[0]["second"] == 7
     assert rows[1]["is_weekend"] is False and rows[1]["day_of_week"] is None and rows[1]["date"] is None
+
+
+def test_rule_families_in_sequence_equal_one_projection(spark, odd):
+    from lakeforge.functions import telemetry as tel
+
+    parsed = tel.parse_events(inp.bronze(spark, odd))
+    stepwise = tel.fill_nulls(tel.fill_derived(tel.fill_blank(tel.unknown_member(tel.clamp_ranges(parsed)))))
+    assert collections.Counter(map(tuple, stepwise.collect())) == collections.Counter(map(tuple, tel.repair(parsed).collect()))

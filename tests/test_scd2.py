@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lakeforge.functions.keys import change_hash
 from lakeforge.operators import scd2

@@ -28,3 +28,18 @@ def test_orphans_ignore_null_keys(spark):
     fact = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "driver_id string, v int")
     dim = spark.createDataFrame([("a",)], "driver_id string")
     assert [r["v"] for r in serving.orphan_rows(fact, dim, "driver_id").collect()] == [2]
+
+
+def test_time_key_lookup_equals_direct_key(spark, small):
+    from pyspark.sql import functions as F
+
+    from lakeforge.operators import star
+    from lakeforge.operators.sets import union_batches
+    from lakeforge.plans import inputs as inp
+
+    silver = inp.silver(spark, small)
+    readings = star.distinct_readings(silver).select("timestamp", "vehicle_id")
+    joined = star.lookup_time_key(readings, star.dim_time(silver))
+    assert joined.where(~F.col("time_sk").eqNullSafe(F.unix_micros("timestamp"))).count() == 0
+    both = union_batches(readings.limit(3), readings.limit(2).drop("vehicle_id"))
+    assert both.count() == 5 and both.where(F.col("vehicle_id").isNull()).count() >= 2
