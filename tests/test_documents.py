@@ -135,9 +135,21 @@ def test_listing_jobs_match_brute_force(spark, request, folder_name):
     rejected = {(r["response_id"], r["position"]) for r in jobs.rejected_forms(spark, folder).collect()}
     assert rejected == set(elements) - valid
 
+    def two_level(e):
+        items = e.get("decode_template") if isinstance(e, dict) else None
+        return isinstance(items, list) and any(
+            isinstance(i, dict) and isinstance(i.get("sections"), list)
+            and any(isinstance(f, dict) and isinstance(f.get("field_value"), str) and jobs.SEARCH_TERM in f["field_value"] for f in i["sections"])
+            for i in items
+        )
 
-def test_sync_matches_brute_force(spark, small):
-    folder = small
+    hits = {(r["response_id"], r["position"]) for r in jobs.search_listing_two_level(spark, folder).collect()}
+    assert hits == {k for k, e in elements.items() if two_level(e)}
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_sync_matches_brute_force(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
     listing = pq.read_table(f"{folder}/form_listing.parquet").to_pylist()
     details = pq.read_table(f"{folder}/form_details.parquet").to_pylist()
     store_rows = {r["code"]: r["doc"] for r in pq.read_table(f"{folder}/form_store.parquet").to_pylist()}
