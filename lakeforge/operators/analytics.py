@@ -12,6 +12,16 @@ from lakeforge.operators.star import distinct_readings
 SESSION_GAP_SECONDS = 30 * 60
 
 
+def sequence_bucket():
+    """Buckets that split a vehicle's ordered readings: event minutes.
+
+    A vehicle sending a third of all events then spreads over one task per
+    minute of the period, and the per-bucket carry has at most one row per
+    vehicle and minute.
+    """
+    return F.date_trunc("minute", "timestamp")
+
+
 def _timed(df: DataFrame, *required: str) -> DataFrame:
     cond = F.col("timestamp").isNotNull()
     for c in required:
@@ -117,12 +127,12 @@ def charging_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
     Readings are ordered by (timestamp, station_id, soc); a non-charging
     reading, another station or a gap over ``gap_seconds`` ends a session.
-    Each vehicle's sequence is split by event day (see ``sequences``).
+    Each vehicle's sequence is split by event minute (see ``sequences``).
     """
     order = ["timestamp", "station_id", "soc", "driver_id", "power_kw", "odo_km", "speed_kmh", "distance_delta_km"]
     r = vehicle_readings(silver).select("vehicle_id", *order, "is_charging")
-    day = F.to_date("timestamp")
-    r = with_previous(r, "vehicle_id", day, order, ["timestamp", "station_id", "is_charging"])
+    bucket = sequence_bucket()
+    r = with_previous(r, "vehicle_id", bucket, order, ["timestamp", "station_id", "is_charging"])
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
     starts = F.col("is_charging") & (
         F.col("prev_timestamp").isNull()
@@ -131,7 +141,7 @@ def charging_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         | (gap > gap_seconds * 1_000_000)
     )
     r = r.withColumn("_start", F.when(starts, F.struct(*[F.col(c) for c in order])))
-    r = last_marker(r.where("is_charging"), "vehicle_id", day, order, "_start", "_session")
+    r = last_marker(r.where("is_charging"), "vehicle_id", bucket, order, "_start", "_session")
     first = F.struct(*[F.col(c) for c in order])
     out = r.groupBy("vehicle_id", "_session").agg(
         F.first("station_id").alias("station_id"),
@@ -157,7 +167,7 @@ def odometer_regressions(silver: DataFrame) -> DataFrame:
     """Readings whose odometer is below the vehicle's previous reading (ordered by time, odometer)."""
     order = ["timestamp", "odo_km"]
     r = vehicle_readings(silver).select("vehicle_id", *order)
-    r = with_previous(r, "vehicle_id", F.to_date("timestamp"), order, ["odo_km"])
+    r = with_previous(r, "vehicle_id", sequence_bucket(), order, ["odo_km"])
     return r.where(F.col("odo_km") < F.col("prev_odo_km")).select("vehicle_id", "timestamp", "prev_odo_km", "odo_km")
 
 

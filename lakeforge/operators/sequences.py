@@ -2,7 +2,7 @@
 
 A window partitioned by the key alone sends every row of a hot key (say a
 vehicle with a tenth of all events) to one task.  Here each key's sequence
-is cut into time buckets (event days): windows run per (key, bucket), and
+is cut into time buckets (event minutes, say): windows run per (key, bucket), and
 the few values that cross a bucket boundary come from a per-bucket summary
 with one row per (key, bucket), carried forward by a window over those
 summaries.  The result equals an unsplit window over the key.
@@ -22,7 +22,7 @@ def with_previous(df: DataFrame, key: str, bucket: Column, order: list[str], col
     """Adds ``prev_<col>`` for each of ``cols``: the value on the previous row of the key.
 
     ``order`` must start with a column that ``bucket`` is monotone in (a
-    timestamp and its day); rows are ordered by ``order`` within the key.
+    timestamp and its minute); rows are ordered by ``order`` within the key.
     """
     df = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(key, "_bucket").orderBy(*order)

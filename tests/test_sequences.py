@@ -15,7 +15,7 @@ from lakeforge.plans import inputs as inp
 def test_previous_row_equals_plain_lag(spark, small):
     r = analytics.vehicle_readings(inp.silver(spark, small)).select("vehicle_id", "timestamp", "odo_km", "soc")
     order = ["timestamp", "odo_km", "soc"]
-    got = with_previous(r, "vehicle_id", F.to_date("timestamp"), order, ["odo_km", "soc"])
+    got = with_previous(r, "vehicle_id", F.date_trunc("minute", "timestamp"), order, ["odo_km", "soc"])
     w = Window.partitionBy("vehicle_id").orderBy(*order)
     want = r.withColumns({"prev_odo_km": F.lag("odo_km").over(w), "prev_soc": F.lag("soc").over(w)})
     cols = ["vehicle_id", "timestamp", "odo_km", "soc", "prev_odo_km", "prev_soc"]
@@ -26,7 +26,7 @@ def test_last_marker_equals_plain_window(spark, small):
     r = analytics.vehicle_readings(inp.silver(spark, small)).select("vehicle_id", "timestamp", "soc", "is_charging")
     r = r.withColumn("m", F.when(F.col("is_charging"), F.struct("timestamp", "soc")))
     order = ["timestamp", "soc"]
-    got = last_marker(r, "vehicle_id", F.to_date("timestamp"), order, "m", "last")
+    got = last_marker(r, "vehicle_id", F.date_trunc("minute", "timestamp"), order, "m", "last")
     w = Window.partitionBy("vehicle_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = r.withColumn("last", F.last("m", ignorenulls=True).over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(got.columns).collect()), key=str)
