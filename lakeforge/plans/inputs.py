@@ -30,7 +30,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def bronze_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows (raw_json) with their arrival time: broker time, or added_at for hand-added events."""
-    feed = spread(table(spark, folder, FEED).select("value", "timestamp")).select(
+    feed = table(spark, folder, FEED).select(
         F.col("value").cast("string").alias("raw_json"), F.col("timestamp").alias("_arrival")
     )
     manual = table(spark, folder, MANUAL).select("raw_json", F.col("added_at").alias("_arrival"))
@@ -39,7 +39,7 @@ def bronze_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze bag as a batch: every feed record's text and every hand-added event."""
-    return bronze_with_arrival(spark, folder).select("raw_json")
+    return spread(bronze_with_arrival(spark, folder).select("raw_json"))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,11 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return refine(bronze(spark, folder))
 
 
+def _batched(bronze_rows: DataFrame) -> DataFrame:
+    rows = refine(bronze_rows, keep=["_arrival"])
+    return rows.withColumn("_batch", arrival_batch(F.col("_arrival"))).drop("_arrival")
+
+
 def silver_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows with ``_batch``: the arrival minute that is their micro-batch in the stream."""
-    rows = refine(bronze_with_arrival(spark, folder), keep=["_arrival"])
-    return rows.withColumn("_batch", arrival_batch(F.col("_arrival"))).drop("_arrival")
+    return _batched(spread(bronze_with_arrival(spark, folder)))
