@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return, used to test them.
+"""Expected-result SQL (DuckDB dialect) that states what some queries return, used to test them.
 
 Each query's SQL is the file named after it in ``plans/sql``; the telemetry
 queries share the Bronze/Silver prelude in ``telemetry_prelude.sql`` and the
@@ -22,6 +22,6 @@ def _load(path: Path) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {p.stem: _load(p) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem not in PRELUDES}

@@ -1,4 +1,4 @@
--- Shared prelude of the form-listing reference SQL: listed elements and their validity.
+-- Shared prelude of the form-listing expected-result SQL: listed elements and their validity.
 arrays AS (
   SELECT response_id, fetched_at, CASE
     WHEN NOT json_valid(body) THEN NULL

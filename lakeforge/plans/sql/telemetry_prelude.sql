@@ -1,4 +1,4 @@
--- Shared prelude of the telemetry reference SQL: Bronze rows, parsed events and Silver rows.
+-- Shared prelude of the telemetry expected-result SQL: Bronze rows, parsed events and Silver rows.
 bronze AS (
   SELECT decode(value) AS raw_json, timezone('UTC', "timestamp") AS arrival FROM telemetry_feed
   UNION ALL

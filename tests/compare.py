@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference result as multisets of rows."""
+"""Compare a Spark result with a DuckDB result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     a, b = multiset(spark_rows), multiset(ref_rows)
     if a == b:
         return ""
-    lines = [f"spark {sum(a.values())} rows, reference {sum(b.values())} rows"]
+    lines = [f"spark {sum(a.values())} rows, expected {sum(b.values())} rows"]
     lines += [f"  only spark: {r}" for r in list((a - b).elements())[:limit]]
-    lines += [f"  only reference: {r}" for r in list((b - a).elements())[:limit]]
+    lines += [f"  only expected: {r}" for r in list((b - a).elements())[:limit]]
     return "\n".join(lines)

@@ -29,6 +29,7 @@ def test_search_tests_kinds_and_matches_literally(spark):
         {"template": [{"field_value": "12"}]},
         {"decode_template": ["12", {"field_value": ["12"]}, {"field_value": "a12", "x": 1}]},
     ]
+    # Made-up documents, one of them deliberately not JSON.
     df = _docs(spark, [json.dumps(d) for d in docs] + ["not json"])
     assert sorted(r["code"] for r in search.search_documents(df, "12").collect()) == ["k0", "k5"]
     dots = _docs(spark, [json.dumps({"decode_template": [{"field_value": v}]}) for v in ("abc", "A.C", "xa.cx")])
@@ -93,6 +94,7 @@ def test_put_patch_get_delete_single_kinds(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 3, 1)
+    # Made-up commands; request 6 carries a deliberately invalid payload.
     reqs = spark.createDataFrame([
         (1, t, "put", "a", '{"z": 3}'),
         (2, t, "patch", "b", '{"y": "new", "code_synchronisations": "no"}'),

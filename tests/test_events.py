@@ -34,6 +34,7 @@ def test_parse_and_refine_match_model(spark, request, folder_name):
     assert collections.Counter(map(tuple, refine(bronze).collect())) == want_silver
 
 
+# A made-up event for the tests; each test changes some of its fields.
 BASE = {
     "vehicle_id": "V1", "vin": "VIN1", "make": "Mk", "model": "Md", "year": 2021, "battery_kwh": 60,
     "odo_km": 10.0, "driver_id": "D1", "driver_name": "Ann", "station_id": "ST1", "station_name": "S",
@@ -58,6 +59,7 @@ def _silver(spark, texts):
 
 
 def test_text_that_is_not_json_gives_a_row_of_defaults(spark):
+    # Truncated JSON, made up for the test.
     (row,) = _silver(spark, ['{"vehicle_id": "V1", "soc": 4'])
     assert row["vehicle_id"] is None and row["driver_id"] is None and row["timestamp"] is None
     assert row["vin"] is None and row["driver_name"] is None

@@ -24,6 +24,7 @@ def _members(spark, rows):
 
 
 def test_one_load_transitions(spark):
+    # Made-up driver versions and incoming names, one per transition.
     dim = _dim(spark, [
         ("same", "Ann", T0, 1, None, True),
         ("changed", "Bob", T0, 2, None, True),

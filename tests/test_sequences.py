@@ -32,6 +32,7 @@ def test_last_marker_equals_plain_window(spark, small):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(got.columns).collect()), key=str)
 
 
+# Made-up readings of two vehicles for the session rules.
 def _reading(vehicle, ts, station="ST1", charging=True, soc=10, power=5.0):
     return (vehicle, ts, station, "D", soc, power, 0.0, 0.0, 0.0, charging)
 

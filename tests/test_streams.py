@@ -36,6 +36,7 @@ RAW = pa.schema([("raw_json", pa.string())])
 
 
 def _event(vehicle, ts, **extra):
+    """A made-up telemetry event for the stream tests."""
     e = {"vehicle_id": vehicle, "timestamp": ts, "station_id": "ST1", "is_charging": True, "power_kw": 10.0}
     e.update(extra)
     return {"raw_json": json.dumps(e)}
