@@ -155,3 +155,64 @@ def test_daily_replay_matches_sequential_model(spark, small, odd):
         got_df = gold.dim_driver_daily_replay(spark, folder)
         got = sorted((tuple(r[c] for c in cols) for r in got_df.collect()), key=str)
         assert got == want
+
+
+def _model_inputs(folder):
+    import event_model as M
+    import pyarrow.parquet as pq
+
+    dim = pq.read_table(f"{folder}/driver_versions.parquet").to_pylist()
+    for v in dim:
+        for c in ("effective_from", "effective_to"):
+            if v[c] is not None:
+                v[c] = v[c].replace(tzinfo=None)
+    texts = [x.decode() for x in pq.read_table(f"{folder}/telemetry_feed.parquet", columns=["value"]).column("value").to_pylist()]
+    texts += pq.read_table(f"{folder}/telemetry_manual.parquet", columns=["raw_json"]).column("raw_json").to_pylist()
+    return dim, [M.repair(M.parse(t)) for t in texts]
+
+
+def _latest_names(rows):
+    latest = {}
+    for r in rows:
+        key = (r["timestamp"] is not None, r["timestamp"] or dt.datetime.min, r["driver_name"] is not None, r["driver_name"] or "")
+        if r["driver_id"] not in latest or key > latest[r["driver_id"]][0]:
+            latest[r["driver_id"]] = (key, r["driver_name"])
+    return {k: v[1] for k, v in latest.items()}
+
+
+COLS = ["driver_id", "driver_name", "effective_from", "_hash", "effective_to", "is_current"]
+
+
+def test_incremental_load_matches_model(spark, small, odd):
+    for folder in (small, odd):
+        dim, rows = _model_inputs(folder)
+        want = _load(dim, _latest_names(rows), dt.datetime(2026, 3, 31))
+        got = gold.dim_driver_incremental(spark, folder).collect()
+        assert sorted((tuple(r[c] for c in COLS) for r in got), key=str) == sorted((tuple(v[c] for c in COLS) for v in want), key=str)
+        old = {v["surrogate_key"] for v in dim}
+        assert {r["surrogate_key"] for r in got if r["effective_from"] != dt.datetime(2026, 3, 31)} <= old
+
+
+def test_names_as_of_match_model(spark, small):
+    dim, rows = _model_inputs(small)
+    day = dt.date(2026, 3, 1)
+    while day <= dt.date(2026, 3, 30):
+        names = _latest_names([r for r in rows if r["timestamp"] is not None and r["timestamp"].date() == day])
+        dim = _load(dim, names, dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+        day += dt.timedelta(days=1)
+    readings = {(r["timestamp"], r["station_id"], r["driver_id"], r["vehicle_id"]) for r in rows
+                if r["driver_id"] is not None and r["timestamp"] is not None}
+    want = []
+    for ts, station, driver, vehicle in readings:
+        started = [v for v in dim if v["driver_id"] == driver and v["effective_from"] <= ts]
+        valid = [v for v in started if v["effective_to"] is None or v["effective_to"] > ts]
+        if len(valid) == 1:
+            name = valid[0]["driver_name"]
+        elif started:
+            best = max(started, key=lambda v: (v["effective_from"], v["driver_name"] is not None, v["driver_name"] or ""))
+            name = best["driver_name"]
+        else:
+            name = None
+        want.append((vehicle, driver, station, ts, name))
+    got = [tuple(r) for r in gold.readings_driver_asof(spark, small).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
