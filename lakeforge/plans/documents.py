@@ -84,7 +84,7 @@ def listing_unwrap(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listed form; responses with an unknown envelope are written to a quarantine table."""
     listing = inp.table(spark, folder, inp.FORM_LISTING)
     quarantine = f"{new_run_dir(spark, 'listing')}/rejected_responses"
-    tables.overwrite_table(forms.envelope_errors(listing), quarantine)
+    tables.write_snapshot(forms.envelope_errors(listing), quarantine)
     return forms.as_text(forms.unwrap(listing))
 
 
@@ -119,11 +119,11 @@ def sync_store(spark: SparkSession, listing: DataFrame, details: DataFrame, curr
     The new store is written as a new snapshot; the current one is untouched.
     """
     listed = forms.unwrap(listing)
-    tables.overwrite_table(forms.envelope_errors(listing), f"{out}/rejected_responses")
-    tables.overwrite_table(forms.rejected_forms(listed), f"{out}/rejected_forms")
+    tables.write_snapshot(forms.envelope_errors(listing), f"{out}/rejected_responses")
+    tables.write_snapshot(forms.rejected_forms(listed), f"{out}/rejected_forms")
     attached = forms.attach_templates(forms.valid_forms(listed), details)
     new = forms.upsert(current, forms.sync_items(attached))
-    tables.overwrite_table(new, f"{out}/form_store")
+    tables.write_snapshot(new, f"{out}/form_store")
     return tables.read_table(spark, f"{out}/form_store")
 
 
@@ -177,7 +177,7 @@ def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
 def apply_form_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The store after a whole request batch in order, written as a new snapshot and read back."""
     out = f"{new_run_dir(spark, 'requests')}/form_store"
-    tables.overwrite_table(store.apply_requests(_store(spark, folder), _requests(spark, folder)), out)
+    tables.write_snapshot(store.apply_requests(_store(spark, folder), _requests(spark, folder)), out)
     return tables.read_table(spark, out)
 
 

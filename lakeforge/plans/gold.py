@@ -28,8 +28,8 @@ SERVED_NAMES = {
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the table at ``path`` (replacing it) and read it back."""
-    tables.overwrite_table(df, path, partition_by=partition_by)
+    """Write ``df`` as a new table snapshot at ``path`` and read it back."""
+    tables.write_snapshot(df, path, partition_by=partition_by)
     return tables.read_table(spark, path)
 
 
@@ -62,7 +62,7 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
 def load_driver_dimension(spark: SparkSession, silver: DataFrame, path: str, as_of: str) -> DataFrame:
     """First load of the driver dimension: written only when no table exists at ``path``."""
     if not _exists(spark, path):
-        tables.overwrite_table(scd2.scd2_init(scd2.incoming_members(silver), as_of), path)
+        tables.write_snapshot(scd2.scd2_init(scd2.incoming_members(silver), as_of), path)
     return tables.read_table(spark, path)
 
 
@@ -113,7 +113,7 @@ def replay_driver_days(spark: SparkSession, dim: DataFrame, silver: DataFrame, o
     day, so each day's load reads only its own partition.
     """
     members_path = f"{out}/daily_members"
-    tables.overwrite_table(scd2.daily_members(silver, first_day, last_day), members_path, partition_by=["day"])
+    tables.write_snapshot(scd2.daily_members(silver, first_day, last_day), members_path, partition_by=["day"])
     members = tables.read_table(spark, members_path)
     day, end = date.fromisoformat(first_day), date.fromisoformat(last_day)
     current = dim

@@ -66,7 +66,7 @@ def silver_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_dir}/silver_dedup"
     marked = replay.with_watermark(inp.silver_batches(spark, folder))
     cut = F.to_timestamp(F.lit(RESTART_AT))
-    tables.overwrite_table(replay.dedupe_marked(marked.where(F.col("_batch") < cut)), out)
+    tables.write_snapshot(replay.dedupe_marked(marked.where(F.col("_batch") < cut)), out)
     state = tables.read_table(spark, out).select(F.col("vehicle_id").alias("_v"), F.col("timestamp").alias("_t")).distinct()
     later = marked.where(F.col("_batch") >= cut)
     later = later.join(

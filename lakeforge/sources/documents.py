@@ -27,5 +27,5 @@ def export_matches(matches: DataFrame, path: str, doc: str = "doc") -> bool:
     """Write whole matching documents as JSON Lines; write nothing when there are none."""
     if matches.isEmpty():
         return False
-    matches.select(F.col(doc).alias("value")).write.mode("overwrite").text(path)
+    matches.select(F.col(doc).alias("value")).write.mode("errorifexists").text(path)
     return True

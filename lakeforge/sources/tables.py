@@ -20,12 +20,14 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return spark.readStream.schema(schema).format(fmt).load(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace a table's whole content.
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write the whole content of a table as a new snapshot at ``path``.
 
-    The path must not be read by ``df`` itself; snapshots go to new folders.
+    A table is replaced by writing its next snapshot to a new folder and
+    pointing readers at it; nothing is deleted, and an existing ``path`` is
+    an error.  The previous snapshot stays intact if the write fails.
     """
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -45,8 +47,8 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_parquet(df: DataFrame, path: str, compression: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Write a plain Parquet snapshot with microsecond timestamps (default or given codec)."""
-    writer = df.write.mode("overwrite").option("compression", compression or "snappy")
+    """Write a plain Parquet export to a new folder (default or given codec; an existing path is an error)."""
+    writer = df.write.mode("errorifexists").option("compression", compression or "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
