@@ -11,10 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_key(name: str) -> str:
-    return f"_k_{name}"
-
-
 def dedupe_by_key(df: DataFrame, keys: list[str], order: list[str], payload: list[str] | None = None) -> DataFrame:
     """One whole row per key (NULL keys form one group).
 
