@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.sources.topic import decode_payload
-from lakeforge.streaming.runner import start
+from lakeforge.streaming.runner import append_stream
 
 
 def bronze_stream(records: DataFrame, landing: DataFrame | None = None) -> DataFrame:
@@ -28,4 +28,4 @@ def run_bronze(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Append the Bronze stream to its table; restarting on the checkpoint loses and repeats nothing."""
-    return start(bronze_stream(records, landing), bronze_path, checkpoint, available_now=available_now)
+    return append_stream(bronze_stream(records, landing), bronze_path, checkpoint, available_now)

@@ -34,3 +34,8 @@ def start(
     if wait:
         query.awaitTermination()
     return query
+
+
+def append_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a table; a later start on the same checkpoint resumes where it stopped."""
+    return start(stream, path, checkpoint, mode="append", available_now=available_now)

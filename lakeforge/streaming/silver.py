@@ -8,12 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.functions.telemetry import TELEMETRY_RULES, RepairRules, refine
 from lakeforge.schemas import TELEMETRY_FIELDS
-from lakeforge.streaming.runner import start
+from lakeforge.streaming.runner import append_stream
 
 DEDUPE_KEYS = ["vehicle_id"]
 DEFAULT_DELAY = "10 minutes"
 
 
+def dedupe_stream(stream: DataFrame, keys: list[str], time: str = "timestamp", delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Keep the first row per (keys, time) across micro-batches, with state bounded by a watermark.
+
+    Rows at or before the watermark are dropped as late, without side output.
+    The time column is part of the key, so distinct readings are never merged.
+    """
+    return stream.withWatermark(time, delay).dropDuplicates(keys + [time])
+
+
 def silver_stream(
     bronze: DataFrame,
     dedupe: bool = False,
@@ -30,7 +39,7 @@ def silver_stream(
     """
     out = refine(bronze, fields=fields, rules=rules)
     if dedupe:
-        out = out.withWatermark("timestamp", delay).dropDuplicates(DEDUPE_KEYS + ["timestamp"])
+        out = dedupe_stream(out, DEDUPE_KEYS, "timestamp", delay)
     return out
 
 
@@ -48,7 +57,7 @@ def run_silver(
     Changing ``dedupe`` needs a new checkpoint and output, since the state
     differs.
     """
-    return start(silver_stream(bronze, dedupe, delay, fields), silver_path, checkpoint, available_now=available_now)
+    return append_stream(silver_stream(bronze, dedupe, delay, fields), silver_path, checkpoint, available_now)
 
 
 def charging_only(rows: DataFrame) -> DataFrame:
