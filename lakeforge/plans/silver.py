@@ -11,6 +11,7 @@ from lakeforge.plans import inputs as inp
 from lakeforge.schemas import BRONZE_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables, topic
+from lakeforge.sources.tables import spread
 from lakeforge.streaming.bronze import run_bronze
 from lakeforge.streaming.silver import run_silver
 
@@ -105,7 +106,7 @@ def silver_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_dir = new_run_dir(spark, "silver-evolution")
     out = f"{run_dir}/silver"
-    rows = inp.bronze_with_arrival(spark, folder)
+    rows = spread(inp.bronze_with_arrival(spark, folder))
     cut = F.to_timestamp(F.lit(SCHEMA_UPGRADE_AT))
     v1 = tel.refine(rows.where(F.col("_arrival") < cut))
     v2 = tel.refine(rows.where(F.col("_arrival") >= cut), fields=TELEMETRY_FIELDS + UPGRADE_FIELDS)
