@@ -1,4 +1,8 @@
-"""Compare a Spark result with a DuckDB result as multisets of rows."""
+"""Compare a Spark result with a DuckDB result as multisets of rows.
+
+Text holding a JSON object or array compares as JSON: key order, white space and
+number spelling do not matter.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ import datetime as dt
 import decimal
 import math
 
+import json
+
 import duckdb
 
 TABLES = [
@@ -24,9 +30,22 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
+def _json_value(text: str):
+    """JSON text as a hashable canonical value, or None when it is not an object or array."""
+    if not text or text.lstrip()[:1] not in ("{", "["):
+        return None
+    try:
+        return json.dumps(json.loads(text, parse_int=float), sort_keys=True, ensure_ascii=False)
+    except ValueError:
+        return None
+
+
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, str):
+        canonical = _json_value(v)
+        return v if canonical is None else ("json", canonical)
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
