@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT *, (requested_at, request_id) AS o FROM form_requests
-  WHERE code IS NOT NULL AND (action NOT IN ('put', 'patch') OR (json_valid(payload) AND json_type(payload) = 'OBJECT'))
+  WHERE code IS NOT NULL AND (action NOT IN ('put', 'patch') OR (CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END))
 ), resets AS (
   SELECT code, arg_max(action, o) AS a, arg_max(payload, o) AS pl, max(o) AS at FROM r
   WHERE action IN ('put', 'delete') GROUP BY code

@@ -1,6 +1,6 @@
 WITH p AS (
   SELECT code, requested_at, request_id, payload FROM form_requests
-  WHERE action = 'patch' AND code IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  WHERE action = 'patch' AND code IS NOT NULL AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
 ), entries AS (
   SELECT code, requested_at, request_id, unnest(json_keys(payload)) AS attr, payload FROM p
 ), last_values AS (
