@@ -5,10 +5,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, quality, sharding
+from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, quality, sharding, toxicity
 from lakeforge.session import table_path
 
 
@@ -51,3 +51,20 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shuffled_shards(read(spark, folder, "documents"), 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def held_out(doc_id: Column) -> Column:
+    """The third of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    """The model learned from the labels outside the held-out third."""
+    return toxicity.fit(docs, read(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score and verdict of every document."""
+    docs = read(spark, folder, "documents")
+    found = toxicity.scored(docs, toxicity_model(spark, docs, folder))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"), "passages")
