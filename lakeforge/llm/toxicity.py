@@ -152,13 +152,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = FIT_TEXTS) -> Toxic
 
     At most ``max_texts`` labelled documents are used, drawn by a hash of their
     id, which bounds the model and what reaches the driver.  Equal texts count
-    once.  Without labels of both kinds nothing is called toxic.
+    once.  Terms are learned from two thirds; the rest sets the cut.  Without labels of both kinds nothing is called toxic.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
     texts = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null").dropDuplicates(["text"]), "labelled-texts").repartition(
         docs.sparkSession.sparkContext.defaultParallelism
     )
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
+    unseen, texts = texts.where(apart), texts.where(~apart)
     sizes = {r["toxic"]: (r["n"], r["words"]) for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.regexp_count("text", F.lit(r"\p{L}+"))).alias("words")).collect()}
     if len(sizes) < 2:
         return ToxicityModel({})
@@ -176,8 +178,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = FIT_TEXTS) -> Toxic
     scores = np.array([r["score"] for r in rows])
     chances = np.array([r["misses"] for r in rows]) / max(clean_words, 1)
     model = ToxicityModel({r["term"]: r["score"] for r in rows}, decay_of(chances, scores))
-    seen = passages(texts, model).select("doc_id", "evidence").join(texts.select("doc_id", "toxic"), "doc_id").select("evidence", "toxic").toPandas().sort_values("evidence")
+    seen = passages(unseen, model).select("doc_id", "evidence").join(unseen.select("doc_id", "toxic"), "doc_id").select("evidence", "toxic").toPandas().sort_values("evidence")
     values, marks = seen["evidence"].to_numpy(), seen["toxic"].to_numpy()
+    if not len(values):
+        return ToxicityModel({})
     errors = np.concatenate([[0], np.cumsum(marks)]) + np.concatenate([np.cumsum((1 - marks)[::-1])[::-1], [0]])
     best = np.flatnonzero(errors == errors.min())
     at = int(best[len(best) // 2])
