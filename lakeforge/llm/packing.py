@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import numbered, text_or_empty
+from lakeforge.llm.common import numbered, text_or_empty, written
 
 # Ship this module's helpers with its functions, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -240,7 +240,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Da
     are packed as often as they occur; other columns are ignored; an empty
     table gives no rows.
     """
-    return pack(token_pieces(docs, vocabulary, capacity), capacity)
+    return pack(written(token_pieces(docs, vocabulary, capacity), "pieces"), capacity)
 
 
 def default_vocabulary() -> str:
