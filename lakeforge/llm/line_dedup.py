@@ -59,7 +59,7 @@ def shared_runs(shift: Column) -> Column:
     """Runs of lines of ``_mine`` equal to lines ``shift`` earlier in ``_theirs``, with the words common beyond both ends."""
     mine, theirs = (lambda i: F.get("_mine", i)), (lambda i: F.get("_theirs", i - shift))
     low, high = F.greatest(shift, F.lit(0)), F.least(F.size("_mine"), F.size("_theirs") + shift)
-    inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(plain(mine(i)) == plain(theirs(i)), F.lit(False)))
+    inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(F.get("_my_hashes", i) == F.get("_their_hashes", i - shift), F.lit(False)))
     breaks = F.concat(F.array(low - 1), inner, F.array(high))
 
     def between(stops: Column) -> Column:
@@ -99,6 +99,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     prints = written(fingerprints(texts, window), "fingerprints")
     where = F.struct("doc_id", "text_key", "at", "before", "after")
     first = prints.groupBy("hash").agg(F.min(where).alias("source"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    first = small_side(written(first, "first-lines"), 300_000)
     same_side = lambda side: F.col(side)["hash"].eqNullSafe(F.col(f"source.{side}.hash")) & F.col(side).isNotNull()
     rest = lambda side: F.coalesce(F.least(F.col(side)["n"], F.col(f"source.{side}.n")), F.lit(0))
     itself = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_key") == F.col("source.text_key")) & (F.col("at") == F.col("source.at"))
@@ -112,10 +113,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     both = matches.select("doc_id", "text_key").union(matches.select("source_id", "source_key")).distinct()
     wanted = small_side(written(both.toDF("_doc", "_key"), "line-sources"))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    involved = written(texts.join(wanted, same_doc, "left_semi").dropDuplicates(["doc_id", "text_key"]), "line-texts")
+    involved = texts.join(wanted, same_doc, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
+    involved = written(involved.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(plain(line)))), "line-texts")
 
-    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), text_lines(F.col("text")).alias("_mine"))
-    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), text_lines(F.col("text")).alias("_theirs"))
+    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"))
+    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
     runs = (
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, quality, sharding, toxicity
+from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, personal_data, quality, sharding, toxicity
 from lakeforge.session import table_path
 
 
@@ -68,3 +68,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = toxicity.scored(docs, toxicity_model(spark, docs, folder))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"), "passages")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, as counts, a digest of the fixed kinds and all spans."""
+    found = personal_data.personal_data(read(spark, folder, "documents"))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+    count = lambda kind: F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(k) for k in personal_data.KINDS],
+        F.sha2(listed(F.col("entities")), 256).alias("base_sha256"), listed(F.concat("entities", "terms")).alias("spans"),
+    )
