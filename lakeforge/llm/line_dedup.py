@@ -33,9 +33,15 @@ def plain(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
+def word_count(line: Column) -> Column:
+    """The words of a line, by its inner spaces."""
+    inner = plain(line)
+    return F.when(inner == "", 0).otherwise(F.length(inner) - F.length(F.replace(inner, F.lit(" "))) + 1)
+
+
 def fingerprints(texts: DataFrame, window: int) -> DataFrame:
     """(hash, at) of the window minima of each text, with hash and length of the lines beside them."""
-    lines = F.transform(text_lines(F.col("text")), lambda line: F.struct(F.xxhash64(plain(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("n")))
+    lines = F.transform(text_lines(F.col("text")), lambda line: F.struct(F.xxhash64(plain(line)).alias("hash"), word_count(line).alias("n")))
     read = texts.select("doc_id", "text_key", lines.alias("_lines"))
     beside = lambda i: F.get("_lines", i)
     hashed = lambda x, i: F.when(x["n"] >= MIN_LINE_WORDS, x["hash"]).otherwise(F.xxhash64(x["hash"], *[beside(i + k)["hash"] for k in range(1, MIN_LINE_WORDS)]))
@@ -55,21 +61,26 @@ def equal_words(a: Column, b: Column, from_end: bool) -> Column:
     return F.when(differ > 0, differ - 1).otherwise(F.size(words(a))).cast("int")
 
 
-def shared_runs(shift: Column) -> Column:
-    """Runs of lines of ``_mine`` equal to lines ``shift`` earlier in ``_theirs``, with the words common beyond both ends."""
+def shared_runs(shift: Column, min_words: int) -> Column:
+    """Runs of lines of ``_mine`` equal to lines ``shift`` earlier in ``_theirs``, with the words common beyond both ends.
+
+    Runs that would be too short even with the whole lines beside them are left out.
+    """
     mine, theirs = (lambda i: F.get("_mine", i)), (lambda i: F.get("_theirs", i - shift))
     low, high = F.greatest(shift, F.lit(0)), F.least(F.size("_mine"), F.size("_theirs") + shift)
     inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(F.get("_my_hashes", i) == F.get("_their_hashes", i - shift), F.lit(False)))
     breaks = F.concat(F.array(low - 1), inner, F.array(high))
 
     def between(stops: Column) -> Column:
-        gaps = F.filter(F.transform(stops, lambda b, j: F.struct((b + 1).alias("first"), (F.get(stops, j + 1) - 1).alias("last"))), lambda r: r["last"] >= r["first"])
+        words = lambda a, b: F.aggregate(F.slice("_my_counts", a + 1, b - a + 1), F.lit(0), lambda acc, n: acc + n)
+        gaps = F.transform(stops, lambda b, j: F.struct((b + 1).alias("first"), (F.get(stops, j + 1) - 1).alias("last")))
+        gaps = F.filter(gaps, lambda r: F.when(r["last"] >= r["first"], words(F.greatest(r["first"] - 1, F.lit(0)), r["last"] + 1) >= min_words).otherwise(False))
         return F.transform(gaps, lambda r: F.struct(
             r["first"].alias("first"),
             r["last"].alias("last"),
             F.when(r["first"] > low, equal_words(mine(r["first"] - 1), theirs(r["first"] - 1), True)).otherwise(0).alias("words_before"),
             F.when(r["last"] + 1 < high, equal_words(mine(r["last"] + 1), theirs(r["last"] + 1), False)).otherwise(0).alias("words_after"),
-            F.regexp_count(F.concat_ws("", F.slice("_mine", r["first"] + 1, r["last"] - r["first"] + 1)), F.lit(WORD)).alias("n"),
+            words(r["first"], r["last"]).alias("n"),
         ))
 
     return F.flatten(F.transform(F.array(breaks), between))
@@ -114,14 +125,14 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     wanted = small_side(written(both.toDF("_doc", "_key"), "line-sources"))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     involved = texts.join(wanted, same_doc, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
-    involved = written(involved.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(plain(line)))), "line-texts")
+    involved = written(involved.withColumns({"hashes": F.transform("lines", lambda line: F.xxhash64(plain(line))), "counts": F.transform("lines", word_count)}), "line-texts")
 
-    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"))
+    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
     theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
     runs = (
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))
-        .select("doc_id", "text_key", F.explode(F.flatten(F.transform("shifts", shared_runs))).alias("run"))
+        .select("doc_id", "text_key", F.explode(F.flatten(F.transform("shifts", lambda shift: shared_runs(shift, min_words)))).alias("run"))
         .where(F.col("run.n") + F.col("run.words_before") + F.col("run.words_after") >= min_words)
         .groupBy("doc_id", "text_key").agg(F.collect_set("run").alias("runs"))
     )
