@@ -13,8 +13,8 @@ WINDOW = 5
 #: Bits that hold a word's position beside its window's hash.
 POSITION_BITS = 24
 
-#: A line of prose ends with one of these, perhaps before closing quotes or brackets.
-SENTENCE_END = r"[.!?:;…。！？।؟][\"'’”»)\]]*[\x20\x09-\x0D]*$"
+#: A line of prose holds at least one sentence end, perhaps before closing quotes or brackets.
+SENTENCE_END = r"[.!?:;…。！？।؟][\"'’”»)\]]*([\x20\x09-\x0D]|$)"
 #: Menus and breadcrumbs: several links in one line.
 NAVIGATION = r"([|»›•·>].*){3}"
 #: Phrases of page furniture rather than content.
