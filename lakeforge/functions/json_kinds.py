@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 KINDS = ("string", "number", "boolean", "null", "object", "array")
 
 
+#: Ends the list that parse() wraps around a text; no text holds it.
+END_MARK = "end-of-json-text-5b1f0c"
+
+
 def parse(text: Column) -> Column:
-    """Text to variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Text to variant; NULL when the text as a whole is not one valid JSON value.
+
+    Spark's parser ignores what follows the first value.  The text is
+    therefore parsed as the first element of a list, and the mark behind it must
+    come second: junk, a second value or a stray bracket displaces it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == END_MARK, F.variant_get(listed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:
@@ -31,10 +41,6 @@ def _path(name: str) -> str:
     return f"$['{escaped}']"
 
 
-def variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def json_kind(v: Column) -> Column:
     """One of KINDS, or NULL for a missing value."""
     s = F.schema_of_variant(v)
@@ -49,33 +55,6 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def as_string(v: Column) -> Column:
-    """The value when it is a JSON string, else NULL."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def as_int32(v: Column) -> Column:
-    """The value when it is a JSON integer that fits 32 bits, else NULL."""
-    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "int"))
-
-
-def as_int64(v: Column) -> Column:
-    """The value when it is a JSON integer that fits 64 bits, else NULL."""
-    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-
-
-def as_double(v: Column) -> Column:
-    """Any JSON number as a double, else NULL."""
-    s = F.schema_of_variant(v)
-    is_number = (s == "BIGINT") | (s == "DOUBLE") | (s == "FLOAT") | s.startswith("DECIMAL")
-    return F.when(is_number, F.try_variant_get(v, "$", "double"))
-
-
-def as_boolean(v: Column) -> Column:
-    """The value when it is JSON true or false, else NULL."""
-    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.variant_get(v, "$", "boolean"))
-
-
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -87,7 +66,7 @@ def is_array(v: Column) -> Column:
 def object_text(text: Column) -> Column:
     """True when the text is one valid JSON object, white space around allowed."""
     return F.coalesce(
-        text.rlike(r"^[ \t\r\n]*\{") & F.try_parse_json(text).isNotNull(), F.lit(False)
+        text.rlike(r"^[ \t\r\n]*\{") & parse(text).isNotNull(), F.lit(False)
     )
 
 
@@ -135,5 +114,5 @@ def integral_id(v: Column) -> Column:
     return (
         F.when(s == "BIGINT", F.try_variant_get(v, "$", "bigint"))
         .when(fractional & (d == F.floor(d)), F.try_variant_get(v, "$", "bigint"))
-        .when((s == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+        .when((s == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
     )

@@ -19,11 +19,10 @@ def change_hash(*columns: Column | str, sep: str = "||") -> Column:
 def version_key(*columns: Column | str) -> Column:
     """A 60-bit surrogate key from the first 15 hex digits of a SHA-256 over the columns.
 
-    NULL is kept apart from every text by a separator that text does not hold.
+    Every value carries a first letter that tells NULL from text.
     """
-    parts = [
-        F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("\u0000")) for c in columns
-    ]
+    texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.lit("="), t), F.lit("-")) for t in texts]
     return F.conv(F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 15), 16, 10).cast("bigint")
 
 

@@ -16,7 +16,7 @@ from lakeforge.functions import json_kinds as J
 from lakeforge.schemas import TELEMETRY_FIELDS, spark_type
 
 # Event time text: date, 'T' or one space, time, optional 1-6 fraction digits, optional Z.
-EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?Z?$"
+EVENT_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,6}))?Z?\z"
 
 UNKNOWN_STATION = "UNKNOWN_STATION"
 

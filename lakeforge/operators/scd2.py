@@ -76,7 +76,7 @@ def _open_versions(members: DataFrame, as_of: str | datetime) -> DataFrame:
         TRACKED,
         start.alias("effective_from"),
         "_hash",
-        version_key(F.col(KEY), start).alias("surrogate_key"),
+        version_key(F.col(KEY), start, F.col("_hash")).alias("surrogate_key"),
         F.lit(None).cast("timestamp").alias("effective_to"),
         F.lit(True).alias("is_current"),
     )
@@ -151,7 +151,7 @@ def replay_closed_form(dim: DataFrame, members: DataFrame) -> DataFrame:
         TRACKED,
         as_of.alias("effective_from"),
         "_hash",
-        version_key(F.col(KEY), as_of).alias("surrogate_key"),
+        version_key(F.col(KEY), as_of, F.col("_hash")).alias("surrogate_key"),
         F.to_timestamp(F.date_add("_next", 1)).alias("effective_to"),
         F.col("_next").isNull().alias("is_current"),
     )

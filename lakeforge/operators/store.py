@@ -42,7 +42,7 @@ def get_documents_by_id(store: DataFrame, ids: DataFrame) -> DataFrame:
     s = F.schema_of_variant(id_v)
     text = F.variant_get(id_v, "$", "string")
     item_id = F.when(s == "BIGINT", F.try_variant_get(id_v, "$", "bigint")).when(
-        (s == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint")
+        (s == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")
     )
     items = store.select(KEY, item_id.alias("form_id")).where(F.col("form_id").isNotNull())
     return items.join(ids.select("form_id").distinct(), "form_id").select("form_id", KEY)

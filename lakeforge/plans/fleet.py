@@ -16,9 +16,6 @@ from lakeforge.sources.tables import spread
 from lakeforge.streaming import aggregates
 from lakeforge.streaming.runner import start
 
-# Bronze files per micro-batch when a job tails the Bronze table.
-FILES_PER_BATCH = 4
-
 
 def latest_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.latest_vehicle_state(inp.silver(spark, folder))
@@ -73,9 +70,13 @@ def stream_station_power_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_tail(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
-    """A Silver stream tailing a freshly landed Bronze table a few files per micro-batch."""
+    """A Silver stream over a freshly landed Bronze table.
+
+    Its files hold no order of arrival, so what has landed is one micro-batch:
+    the watermark moves only after all of it, and no reading is late by file layout.
+    """
     bronze_path = land_bronze(spark, folder, run_dir)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", str(FILES_PER_BATCH)).parquet(bronze_path)
+    bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze_path)
     return refine(bronze)
 
 

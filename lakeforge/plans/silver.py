@@ -9,7 +9,7 @@ from lakeforge.functions import telemetry as tel
 from lakeforge.operators import quality, replay
 from lakeforge.plans import inputs as inp
 from lakeforge.schemas import BRONZE_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
-from lakeforge.session import new_run_dir
+from lakeforge.session import new_run_dir, table_path
 from lakeforge.sources import tables, topic
 from lakeforge.sources.tables import spread
 from lakeforge.streaming.bronze import run_bronze
@@ -23,8 +23,8 @@ UPGRADE_FIELDS = [("firmware", "string")]
 
 def land_bronze(spark: SparkSession, folder: str, run_dir: str) -> str:
     """Run the Bronze stream over the feed records and the landing folder; returns the Bronze path."""
-    records = topic.read_topic_records(spark, folder, glob=f"{inp.FEED}.parquet")
-    landing = topic.read_landing(spark, folder, glob=f"{inp.MANUAL}.parquet")
+    records = topic.read_topic_records(spark, table_path(folder, inp.FEED))
+    landing = topic.read_landing(spark, table_path(folder, inp.MANUAL))
     path = f"{run_dir}/bronze"
     run_bronze(records, landing, path, f"{run_dir}/_checkpoints/bronze")
     return path

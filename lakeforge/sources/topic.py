@@ -32,31 +32,30 @@ def read_topic(
     return reader.load()
 
 
-def _file_stream(spark: SparkSession, schema, folder: str, glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Stream the Parquet files of a table, whether it is a folder of parts or a single file.
+
+    Spark refuses to stream a path that names one file, but takes a pattern
+    that only this path matches.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_topic_records(
-    spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Topic records kept as Parquet files with the topic reader's schema, read as a stream.
+def read_topic_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Topic records kept as a Parquet table with the topic reader's schema, read as a stream.
 
-    This stands in for ``read_topic`` where the records were exported from
-    the broker; ``glob`` selects the files of the folder to tail.
+    This stands in for ``read_topic`` where the records were exported from the broker.
     """
-    return _file_stream(spark, TOPIC_RECORD_SCHEMA, folder, glob, max_files_per_trigger)
+    return _file_stream(spark, TOPIC_RECORD_SCHEMA, path, max_files_per_trigger)
 
 
-def read_landing(
-    spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Hand-added events (raw_json, added_at) in a landing folder, read as a stream."""
-    return _file_stream(spark, MANUAL_EVENT_SCHEMA, folder, glob, max_files_per_trigger)
+def read_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table of hand-added events (raw_json, added_at), read as a stream."""
+    return _file_stream(spark, MANUAL_EVENT_SCHEMA, path, max_files_per_trigger)
 
 
 def decode_payload(records: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def charging_session_windows(silver: DataFrame, gap: str = "30 minutes", delay:
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("readings"),
         F.max("power_kw").alias("max_power_kw"),
-        F.min_by("soc", "timestamp").alias("soc_start"),
-        F.max_by("soc", "timestamp").alias("soc_end"),
+        F.min_by("soc", F.struct("timestamp", "soc")).alias("soc_start"),
+        F.max_by("soc", F.struct("timestamp", "soc")).alias("soc_end"),
     )
     return agg.select("vehicle_id", "station_id", "session_start", "session_end", "readings", "max_power_kw", "soc_start", "soc_end")
 
