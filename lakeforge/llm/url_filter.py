@@ -39,9 +39,12 @@ def gram_buckets(host: Column, path: Column) -> Column:
     """Distinct buckets of the character n-grams of host and path, each hashed with its part."""
 
     def grams(part: Column, name: str) -> Column:
-        marked = F.concat(F.lit("^"), part, F.lit("$"))
-        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - GRAM + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.pmod(F.xxhash64(marked.substr(i, F.lit(GRAM)), F.lit(name)), F.lit(BUCKETS)).cast("int"))
+        def cut(marked: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - GRAM + 1, F.lit(1)))
+            return F.transform(starts, lambda i: F.pmod(F.xxhash64(marked.substr(i, F.lit(GRAM)), F.lit(name)), F.lit(BUCKETS)).cast("int"))
+
+        # As the element of a list the marked text is made once, not once per n-gram.
+        return F.transform(F.array(F.concat(F.lit("^"), part, F.lit("$"))), cut)[0]
 
     return F.array_distinct(F.concat(grams(host, "host"), grams(F.regexp_replace(path, "[0-9]+", "0"), "path")))
 
