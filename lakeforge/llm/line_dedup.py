@@ -22,27 +22,31 @@ BLANKS = " \t\r\n"
 WORD = r"[^\s]+"
 #: Shorter lines repeat by chance; they are hashed together with the lines that follow.
 MIN_LINE_WORDS = 4
+#: Stands where a text is cut; texts that hold it themselves are cut by the pattern instead.
+CUT = "\x01"
 
 
 def text_lines(text: Column) -> Column:
     """The text cut into lines that keep their own ends; put together they are the text."""
-    return F.split(text, LINE_START)
+    marked = text
+    for end in ("\n", ". ", "! ", "? "):
+        marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
+    return F.when(F.contains(text, F.lit(CUT)), F.split(text, LINE_START)).otherwise(F.split(marked, CUT))
 
 
 def plain(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
-def word_count(line: Column) -> Column:
-    """The words of a line, by its inner spaces."""
-    inner = plain(line)
-    return F.when(inner == "", 0).otherwise(F.length(inner) - F.length(F.replace(inner, F.lit(" "))) + 1)
+def line_marks(lines: Column) -> Column:
+    """Hash and number of words of each line, without the blanks around it; words are told by single spaces."""
+    words = lambda line: F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
+    return F.transform(F.transform(lines, plain), lambda line: F.struct(F.xxhash64(line).alias("hash"), words(line).alias("n")))
 
 
 def fingerprints(texts: DataFrame, window: int) -> DataFrame:
     """(hash, at) of the window minima of each text, with hash and length of the lines beside them."""
-    lines = F.transform(text_lines(F.col("text")), lambda line: F.struct(F.xxhash64(plain(line)).alias("hash"), word_count(line).alias("n")))
-    read = texts.select("doc_id", "text_key", lines.alias("_lines"))
+    read = texts.select("doc_id", "text_key", line_marks(text_lines(F.col("text"))).alias("_lines"))
     beside = lambda i: F.get("_lines", i)
     hashed = lambda x, i: F.when(x["n"] >= MIN_LINE_WORDS, x["hash"]).otherwise(F.xxhash64(x["hash"], *[beside(i + k)["hash"] for k in range(1, MIN_LINE_WORDS)]))
     placed = F.transform("_lines", lambda x, i: F.struct(hashed(x, i).alias("hash"), i.alias("at"), x["n"].alias("n"), beside(i - 1).alias("before"), beside(i + 1).alias("after")))
@@ -54,11 +58,15 @@ def fingerprints(texts: DataFrame, window: int) -> DataFrame:
 
 
 def equal_words(a: Column, b: Column, from_end: bool) -> Column:
-    """How many words two lines have in common at their start, or at their end."""
-    words = lambda line: F.regexp_extract_all(F.coalesce(line, F.lit("")), F.lit(WORD), F.lit(0))
+    """How many words two lines have in common at their start, or at their end.
+
+    Most lines differ in the very word that comes first, up to a space; those are not cut into words.
+    """
+    nearest = lambda line: F.substring_index(plain(line), " ", -1 if from_end else 1)
+    words = lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
     turned = (lambda line: F.reverse(words(line))) if from_end else words
-    differ = F.array_position(F.zip_with(turned(a), turned(b), lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differ > 0, differ - 1).otherwise(F.size(words(a))).cast("int")
+    equal = F.zip_with(turned(a), turned(b), lambda x, y: x.eqNullSafe(y))
+    return F.when(nearest(a) != nearest(b), 0).otherwise(F.array_position(F.concat(equal, F.array(F.lit(False))), False) - 1).cast("int")
 
 
 def shared_runs(shift: Column, min_words: int) -> Column:
@@ -125,10 +133,10 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     wanted = small_side(written(both.toDF("_doc", "_key"), "line-sources"))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     involved = texts.join(wanted, same_doc, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
-    involved = written(involved.withColumns({"hashes": F.transform("lines", lambda line: F.xxhash64(plain(line))), "counts": F.transform("lines", word_count)}), "line-texts")
+    involved = written(involved.withColumn("marks", line_marks(F.col("lines"))), "line-texts")
 
-    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
-    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
+    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("marks.hash").alias("_my_hashes"), F.col("marks.n").alias("_my_counts"))
+    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("marks.hash").alias("_their_hashes"))
     runs = (
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))
