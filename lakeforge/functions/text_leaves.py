@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,13 +28,17 @@ def _leaf(value):
     if isinstance(value, int):
         return str(value)
     if isinstance(value, float):
-        text = repr(value)
+        text = format(Decimal(repr(value)), "f")
         return text[:-2] if text.endswith(".0") else text
     if value is None:
         return "null"
     return value
 
 
+def _no_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _rewrite(value):
     if isinstance(value, dict):
         return {k: _rewrite(v) for k, v in value.items()}
@@ -51,7 +56,7 @@ def normalise_text(text: str | None, template: str | None = None) -> str | None:
     if text is None:
         return None
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_constant=_no_json)
     except ValueError:
         return text
     if not isinstance(doc, dict):

@@ -43,10 +43,12 @@ def as_text(forms: DataFrame) -> DataFrame:
 
 def _code_text(v: Column) -> Column:
     kind = J.json_kind(v)
+    number, value = F.variant_get(v, "$", "string"), F.variant_get(v, "$", "double")
+    whole = number.rlike("[.E]") & (value == F.floor(value)) & (F.abs(value) < 1e18)
     return (
         F.when(kind == "string", F.variant_get(v, "$", "string"))
         .when(kind == "boolean", F.when(F.variant_get(v, "$", "boolean"), F.lit("1")).otherwise(F.lit("")))
-        .when(kind == "number", F.variant_get(v, "$", "string"))
+        .when(kind == "number", F.when(whole, value.cast("bigint").cast("string")).otherwise(number))
         .when(kind.isin("array", "object"), F.to_json(v))
     )
 

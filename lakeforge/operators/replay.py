@@ -8,8 +8,8 @@ minute of its arrival), these functions compute that output exactly as a
 batch job, for backfills and audits of the streaming tables.
 
 The per-batch table has one row per batch, so its size is bounded by the
-stream's duration (a month of minutes is 44,640 rows) and not by the data; it
-is broadcast only after that bound is checked.
+stream's duration (a month of minutes is 44,640 rows) and not by the data.
+How it is joined is left to Spark's size-based choice.
 """
 
 from __future__ import annotations
@@ -21,14 +21,6 @@ from lakeforge.operators.dedupe import dedupe_by_key
 from lakeforge.schemas import TELEMETRY_COLUMNS
 
 DEFAULT_DELAY = "10 minutes"
-MAX_BROADCAST_BATCHES = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def arrival_batch(arrival: Column, unit: str = "minute") -> Column:
@@ -57,7 +49,7 @@ def final_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 def with_watermark(rows: DataFrame, delay: str = DEFAULT_DELAY, batch: str = "_batch", lag: int = 0) -> DataFrame:
     """Rows with their batch's ``_watermark`` (see ``batch_watermarks``)."""
-    marks = broadcast_if_small(batch_watermarks(rows, delay, batch, lag), MAX_BROADCAST_BATCHES)
+    marks = batch_watermarks(rows, delay, batch, lag)
     return rows.join(marks, batch, "left")
 
 

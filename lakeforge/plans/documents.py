@@ -10,7 +10,7 @@ from lakeforge.operators import forms, search, store
 from lakeforge.plans import inputs as inp
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables
-from lakeforge.sources.documents import export_matches, read_store
+from lakeforge.sources.documents import export_matches
 
 SEARCH_TERM = "F_10016.pdf"
 BATCH_TERMS = ["F_10016.pdf", "F_10040.pdf", "list=PL1", "café", "REPLACED"]
@@ -20,7 +20,7 @@ LISTING_PARENT = 1000
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
-    return read_store(inp.table(spark, folder, inp.FORM_STORE))
+    return inp.table(spark, folder, inp.FORM_STORE).select("code", "doc")
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from lakeforge.plans.silver import land_bronze
 from lakeforge.schemas import BRONZE_SCHEMA
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables
-from lakeforge.sources.tables import spread
 from lakeforge.streaming import aggregates
 from lakeforge.streaming.runner import start
 
@@ -38,7 +37,7 @@ def approx_daily_active(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    records = spread(inp.table(spark, folder, inp.FEED).select("value", "timestamp"))
+    records = inp.table(spark, folder, inp.FEED).select("value", "timestamp")
     return analytics.ingestion_lag_percentiles(records)
 
 

@@ -34,10 +34,13 @@ def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[s
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; one that cannot be read is an error, not an absent table."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -178,7 +181,7 @@ def publish(spark: SparkSession, written: dict[str, DataFrame], out: str) -> dic
 def gold_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star schema, export it, and report each table's row count as read back."""
     out = new_run_dir(spark, "gold")
-    written = refresh_star(spark, inp.silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
+    written = refresh_star(spark, inp.written_silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
     publish(spark, written, f"{out}/serving")
     return tables.table_counts(written)
 
@@ -186,7 +189,7 @@ def gold_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def serving_export(spark: SparkSession, folder: str) -> DataFrame:
     """The served fact table, read back by name after exporting and registering all five tables."""
     out = new_run_dir(spark, "serving")
-    written = refresh_star(spark, inp.silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
+    written = refresh_star(spark, inp.written_silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
     publish(spark, written, f"{out}/serving")
     return spark.table("fact_charging")
 
@@ -194,7 +197,7 @@ def serving_export(spark: SparkSession, folder: str) -> DataFrame:
 def serving_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Problems of the served tables against their declared SQL schemas."""
     out = new_run_dir(spark, "serving-check")
-    written = refresh_star(spark, inp.silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
+    written = refresh_star(spark, inp.written_silver(spark, folder), _driver_versions(spark, folder), out, inp.AS_OF)
     served = publish(spark, written, f"{out}/serving")
     declared = [
         (r["table_name"], r["column_name"], r["sql_type"], r["max_length"])
@@ -233,7 +236,7 @@ def readings_driver_asof(spark: SparkSession, folder: str) -> DataFrame:
     (``scd2.replay_closed_form``, equal to the sequential replay), since only
     the last day's dimension is needed here.
     """
-    silver = inp.silver(spark, folder)
+    silver = inp.written_silver(spark, folder)
     members = scd2.daily_members(silver, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
     history = scd2.replay_closed_form(_driver_versions(spark, folder), members)
     readings = star.distinct_readings(silver).where(F.col("driver_id").isNotNull() & F.col("timestamp").isNotNull())

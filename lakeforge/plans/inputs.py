@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.telemetry import refine
 from lakeforge.operators.replay import arrival_batch
-from lakeforge.session import ensure_utc, table_path
-from lakeforge.sources.tables import spread
+from lakeforge.session import ensure_utc, new_run_dir, table_path
+from lakeforge.sources.tables import read_table, write_snapshot
 
 FEED = "telemetry_feed"
 MANUAL = "telemetry_manual"
@@ -39,7 +39,7 @@ def bronze_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze bag as a batch: every feed record's text and every hand-added event."""
-    return spread(bronze_with_arrival(spark, folder).select("raw_json"))
+    return bronze_with_arrival(spark, folder).select("raw_json")
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +47,23 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return refine(bronze(spark, folder))
 
 
+def written_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver stored as a table, for jobs that read it more than once: the events are parsed a single time."""
+    path = f"{new_run_dir(spark, 'silver')}/rows"
+    write_snapshot(silver(spark, folder), path)
+    return read_table(spark, path)
+
+
 def _batched(bronze_rows: DataFrame) -> DataFrame:
     rows = refine(bronze_rows, keep=["_arrival"])
     return rows.withColumn("_batch", arrival_batch(F.col("_arrival"))).drop("_arrival")
 
 
 def silver_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with ``_batch``: the arrival minute that is their micro-batch in the stream."""
-    return _batched(spread(bronze_with_arrival(spark, folder)))
+    """Silver rows with ``_batch``: the arrival minute that is their micro-batch in the stream.
+
+    They are stored once, since the watermark and the rows it applies to both come from them.
+    """
+    path = f"{new_run_dir(spark, 'silver-batches')}/rows"
+    write_snapshot(_batched(bronze_with_arrival(spark, folder)), path)
+    return read_table(spark, path)

@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.sources.tables import spread
-
-
-def read_store(df: DataFrame) -> DataFrame:
-    """A (code, doc) document table, spread over all cores when it arrives in few splits."""
-    return spread(df.select("code", "doc"))
-
 
 def scan_documents(spark: SparkSession, path: str, key: str = "code") -> DataFrame:
     """Read a whole JSON Lines document table in parallel as (key, doc text).

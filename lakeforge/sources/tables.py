@@ -72,30 +72,3 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-SMALL_SCAN_SPLITS = 16
-
-
-def spread(df: DataFrame, transform=None, small_splits: int = SMALL_SCAN_SPLITS) -> DataFrame:
-    """``transform(df)``, with a tiny scan first given as many splits as the cluster has cores.
-
-    A scan with ``small_splits`` splits or more (or one per core already) is
-    transformed as it is, so a large table is never copied.  A tiny table
-    stored as one row group would be processed by a single task; it is
-    repartitioned, transformed and written once to the session's work
-    folder, then read back.  A plain ``repartition`` would not do: filters
-    on transformed columns are pushed below it and evaluated before the
-    shuffle, in that single task.
-    """
-    from lakeforge.session import new_run_dir
-
-    transform = transform or (lambda d: d)
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= parallelism or splits >= small_splits:
-        return transform(df)
-    path = f"{new_run_dir(spark, 'spread')}/rows"
-    transform(df.repartition(parallelism)).write.parquet(path)
-    return spark.read.parquet(path)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 import store_model as SM
 from lakeforge.functions.text_leaves import normalise, normalise_text
-from lakeforge.operators import search, store
+from lakeforge.functions import json_kinds
+from lakeforge.operators import forms, search, store
 from lakeforge.plans import documents as jobs
 from lakeforge.session import new_run_dir
 from lakeforge.sources.documents import export_matches
@@ -45,6 +46,8 @@ def test_text_leaf_form():
     assert out == {"a": "1", "c": ["1", "", "null", {"d": "2"}], "e": "1.5", "f": "2", "g": [], "h": {}}
     assert normalise_text(normalise_text(src)) == normalise_text(src)
     assert normalise_text("[1, 2]") == "[1, 2]" and normalise_text("oops") == "oops"
+    assert json.loads(normalise_text('{"a": 1e20, "b": 1e-7, "c": 2.50}')) == {"a": "1" + "0" * 20, "b": "0.0000001", "c": "2.5"}
+    assert normalise_text('{"d":NaN}') == '{"d":NaN}'
 
 
 def test_text_leaf_udf_matches_helper(spark, small):
@@ -182,3 +185,10 @@ def test_sync_matches_brute_force(spark, request, folder_name):
     want.update(written)
     got = {r["code"]: _as_json(r["doc"]) for r in jobs.form_sync(spark, folder).collect()}
     assert got == want
+
+
+def test_number_codes_are_decimal_text(spark):
+    codes = {"12": "12", "12.0": "12", "1e3": "1000", "12.5": "12.5", "12345678901234567890": "12345678901234567890"}
+    rows = spark.createDataFrame([(c, f'{{"id": 1, "code_synchronisations": {c}}}') for c in codes], "source string, form string")
+    found = forms.valid_forms(rows.withColumn("form_v", json_kinds.parse(F.col("form"))))
+    assert {r["source"]: r["code"] for r in found.select("source", "code").collect()} == codes

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
+from lakeforge.operators import star
 from lakeforge.plans import gold, silver
+from lakeforge.plans import inputs as inp
 
 
 def test_fact_ids_unique_and_keys_derived(spark, odd):
@@ -15,6 +19,22 @@ def test_fact_ids_unique_and_keys_derived(spark, odd):
     assert fact.select("event_ingestion_time").distinct().collect()[0][0].isoformat() == "2026-03-31T00:00:00"
 
 
+def test_fact_keeps_the_greatest_measures_and_every_current_driver_key(spark, odd):
+    best, keys = {}, defaultdict(list)
+    filled = lambda values: tuple((v is not None, v) for v in values)
+    for row in inp.silver(spark, odd).collect():
+        key, measures = tuple(row[c] for c in star.READING_KEY), tuple(row[c] for c in star.READING_MEASURES)
+        if key not in best or filled(measures) > filled(best[key]):
+            best[key] = measures
+    for row in inp.table(spark, odd, inp.DRIVER_VERSIONS).where("is_current and driver_id is not null").collect():
+        keys[row["driver_id"]].append(row["surrogate_key"])
+    driver = star.READING_KEY.index("driver_id")
+    without_driver = lambda key: key[:driver] + key[driver + 1:]
+    expected = Counter((*without_driver(key), *measures, sk) for key, measures in best.items() for sk in keys.get(key[driver]) or [None])
+    fact = gold.fact_readings(spark, odd).select(*without_driver(star.READING_KEY), *star.READING_MEASURES, "driver_sk")
+    assert Counter(tuple(r) for r in fact.collect()) == expected
+
+
 def test_served_tables_have_sql_types(spark, small):
     served = gold.serving_export(spark, small)
     types = dict((f.name, f.dataType.simpleString()) for f in served.schema.fields)
