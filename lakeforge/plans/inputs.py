@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeforge.functions.telemetry import refine
 from lakeforge.operators.replay import arrival_batch
 from lakeforge.session import ensure_utc, new_run_dir, table_path
-from lakeforge.sources.tables import read_table, write_snapshot
+from lakeforge.sources.tables import read_table, spread, write_snapshot
 
 FEED = "telemetry_feed"
 MANUAL = "telemetry_manual"
@@ -39,7 +39,7 @@ def bronze_with_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     """The Bronze bag as a batch: every feed record's text and every hand-added event."""
-    return bronze_with_arrival(spark, folder).select("raw_json")
+    return spread(bronze_with_arrival(spark, folder).select("raw_json"))
 
 
 def silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,5 +65,5 @@ def silver_batches(spark: SparkSession, folder: str) -> DataFrame:
     They are stored once, since the watermark and the rows it applies to both come from them.
     """
     path = f"{new_run_dir(spark, 'silver-batches')}/rows"
-    write_snapshot(_batched(bronze_with_arrival(spark, folder)), path)
+    write_snapshot(_batched(spread(bronze_with_arrival(spark, folder))), path)
     return read_table(spark, path)
