@@ -13,7 +13,7 @@ import json
 import os
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,43 +27,9 @@ from lakeforge.llm.common import numbered, text_or_empty, written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, text_key long"
 
 
-class TokenBytes(dict):
-    """Little-endian 32-bit token ids of space-separated words, remembered for words seen before.
-
-    A space before a non-space character always starts a new pre-token in
-    byte-level BPE, so a text's ids are those of its words put together.
-    """
-
-    def __init__(self, ranks: dict[bytes, int], special: dict[str, int], pattern: str):
-        import tiktoken
-
-        super().__init__()
-        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
-
-    def encode(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        first, _, rest = text.partition(" ")
-        if not rest or any(gap in text for gap in SPACE_THEN_SPACE):
-            return self.encode(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest.split(" ")))
-
-
-#: A space followed by white space; texts holding one are encoded whole.
-SPACE_THEN_SPACE = tuple(" " + chr(c) for c in [*range(9, 14), *range(28, 33), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-
 #: How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -80,6 +46,14 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return ranks, special
 
 
+def encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Callable[[str], np.ndarray]:
+    """Text -> its token ids, as unsigned 32-bit integers."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32, text_key.
 
@@ -87,19 +61,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> Data
     long document takes the remainder, all others are ``capacity`` long.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = TokenBytes(*model.value, SPLIT_PATTERN)
+        encode = encoder(*model.value)
         for batch in batches:
             rows = []
             for doc_id, text, key in zip(batch["doc_id"].array, batch["text"].array, batch["text_key"].array):
-                ids = tokens.of_text(text) + end
-                total = len(ids) // 4
+                ids = np.append(encode(text), END_OF_DOCUMENT).astype("<u4")
+                total = len(ids)
                 stop = total % capacity or min(capacity, total)
                 start = piece = 0
                 while start < total:
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop]), key))
+                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop]), key))
                     start, stop, piece = stop, stop + capacity, piece + 1
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "text_key"])
             yield out.assign(doc_id=pd.array(out["doc_id"].tolist(), dtype="Int64"))
@@ -257,14 +230,14 @@ def sequence_ids(docs: DataFrame, placed: DataFrame, vocabulary: str) -> DataFra
     model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = TokenBytes(*model.value, SPLIT_PATTERN)
+        encode = encoder(*model.value)
         for batch in texts:
-            yield pd.Series([np.append(np.frombuffer(tokens.of_text(t), "<u4"), END_OF_DOCUMENT).astype("int32") for t in batch])
+            yield pd.Series([np.append(encode(t), END_OF_DOCUMENT).astype("int32") for t in batch])
 
-    encode = F.pandas_udf(ids, "array<int>")
+    to_ids = F.pandas_udf(ids, "array<int>")
     text = text_or_empty(F.col("text"))
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text")).dropDuplicates(["doc_id", "text_key"])
-    texts = texts.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), encode("text").alias("_ids"))
+    texts = texts.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), to_ids("text").alias("_ids"))
     cut = placed.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))).select("sequence_id", "offset", F.slice("_ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("_ids"))
     parts = F.array_sort(F.collect_list(F.struct("offset", "_ids")))
     return cut.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["_ids"])).alias("ids"))
