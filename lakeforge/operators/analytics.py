@@ -205,3 +205,33 @@ def unknown_station_share(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("station_id") == UNKNOWN_STATION).alias("unknown"),
     )
     return out.withColumn("share", F.col("unknown") / F.col("readings"))
+
+
+def recover_stations(events: DataFrame) -> DataFrame:
+    """Parsed events without a usable station id, with the station that their coordinates belong to.
+
+    A place (latitude and longitude) belongs to the station most events there
+    name; ties go to the least id.  The counts are small next to the events,
+    and only they are joined.
+    """
+    unknown = F.coalesce(F.col("station_id").isin("", UNKNOWN_STATION), F.lit(True))
+    place = ["station_lat", "station_lon"]
+    named = events.where(~unknown & F.col("station_lat").isNotNull() & F.col("station_lon").isNotNull())
+    votes = named.groupBy(*place, "station_id").agg(F.count(F.lit(1)).alias("n"))
+    owners = votes.groupBy(*place).agg(F.min(F.struct(-F.col("n"), "station_id"))["station_id"].alias("recovered_station_id"))
+    return events.where(unknown).join(owners, place, "left").select(
+        "vehicle_id", "driver_id", "timestamp", *place, "recovered_station_id"
+    )
+
+
+def driver_name_history(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Every name each driver was seen with: first and last sighting, rows, and versions of the history that hold it.
+
+    ``versions`` is 0 for a name that the type-2 history missed.
+    """
+    seen = _timed(silver, "driver_id").groupBy("driver_id", "driver_name").agg(
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"), F.count(F.lit(1)).alias("readings")
+    )
+    versions = history.groupBy(F.col("driver_id").alias("_id"), F.col("driver_name").alias("_name")).agg(F.count(F.lit(1)).alias("versions"))
+    same = (F.col("driver_id") == F.col("_id")) & F.col("driver_name").eqNullSafe(F.col("_name"))
+    return seen.join(versions, same, "left").drop("_id", "_name").withColumn("versions", F.coalesce("versions", F.lit(0).cast("long")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.functions.telemetry import refine
+from lakeforge.functions.telemetry import parse_events, refine
 from lakeforge.operators import analytics, replay
 from lakeforge.plans import inputs as inp
 from lakeforge.plans.silver import land_bronze
@@ -62,6 +62,14 @@ def unknown_station_share(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.unknown_station_share(inp.silver(spark, folder))
 
 
+def recover_unknown_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station of readings sent without a usable station id, found by their coordinates."""
+    columns = ["vehicle_id", "driver_id", "timestamp", "station_id", "station_lat", "station_lon"]
+    path = f"{new_run_dir(spark, 'parsed-stations')}/rows"
+    tables.write_snapshot(parse_events(inp.bronze(spark, folder)).select(*columns), path)
+    return analytics.recover_stations(tables.read_table(spark, path))
+
+
 def stream_station_power_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Closed 10-minute charging windows per station, as the windowed stream emits them
     for minute micro-batches of arrival (exact batch replay of that stream)."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from lakeforge.operators import scd2, serving, star
+from lakeforge.operators import analytics, scd2, serving, star
 from lakeforge.operators.quality import station_conflicts
 from lakeforge.plans import inputs as inp
 from lakeforge.schemas import DRIVER_DIM_COLUMNS
@@ -242,3 +242,10 @@ def readings_driver_asof(spark: SparkSession, folder: str) -> DataFrame:
     readings = star.distinct_readings(silver).where(F.col("driver_id").isNotNull() & F.col("timestamp").isNotNull())
     named = scd2.name_as_of(readings.select("vehicle_id", "driver_id", "station_id", "timestamp"), scd2.version_histories(history))
     return named.select("vehicle_id", "driver_id", "station_id", "timestamp", "driver_name")
+
+
+def driver_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name each driver was seen with, and how many versions of the replayed history hold it."""
+    silver = inp.written_silver(spark, folder)
+    members = scd2.daily_members(silver, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
+    return analytics.driver_name_history(silver, scd2.replay_closed_form(_driver_versions(spark, folder), members))

@@ -59,3 +59,13 @@ def test_sessions_across_midnight_gaps_and_stations(spark):
         ("V", "ST2", d(2026, 3, 2, 2, 0), d(2026, 3, 2, 2, 0), 1, 5.0, 50, 50),
         ("W", "ST1", d(2026, 3, 2, 2, 0), d(2026, 3, 2, 2, 0), 1, 5.0, 1, 1),
     ]
+
+
+def test_driver_names_count_history_versions(spark):
+    """Rows made up for the test: a name that returns, one the history missed, and one only the history has."""
+    at = lambda h: dt.datetime(2026, 3, 1, h)
+    rows = [("d", "Ann", at(1)), ("d", "Ann ", at(2)), ("d", "Ann", at(3)), ("d", "Ann", None), (None, "Bob", at(1)), ("e", None, at(4))]
+    silver = spark.createDataFrame(rows, "driver_id string, driver_name string, timestamp timestamp")
+    history = spark.createDataFrame([("d", "Ann"), ("d", "Ann"), ("d", "Eve"), ("e", None)], "driver_id string, driver_name string")
+    got = {tuple(r) for r in analytics.driver_name_history(silver, history).collect()}
+    assert got == {("d", "Ann", at(1), at(3), 2, 2), ("d", "Ann ", at(2), at(2), 1, 0), ("e", None, at(4), at(4), 1, 1)}
