@@ -5,7 +5,9 @@ sets are one class from the start, so large groups of copies cost no more than
 one document.  Each class gets a one-permutation sketch with optimal
 densification.  Classes that share a band of the sketch meet in a bucket, and
 each is compared with the bucket's centre only, so a bucket of n classes makes
-n - 1 pairs.  Every pair is confirmed on the full sets before it links.
+n - 1 pairs.  Where a bucket's classes stay apart after that, as pages of one
+template do, they meet again by their rarest shingles, which no two alike sets
+can fail to share.  Every pair is confirmed on the full sets before it links.
 """
 
 from __future__ import annotations
@@ -106,6 +108,11 @@ def as_sets(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingles(t).tobytes() for t in batch])
 
 
+def as_numbers(sets: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in sets:
+        yield pd.Series([np.frombuffer(s, np.int64) for s in batch], dtype=object)
+
+
 def shared(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Sizes of the intersections of two columns of sets."""
     for left, right in pairs:
@@ -113,7 +120,7 @@ def shared(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct (node, centre) pairs of classes that share a bucket.
+    """Distinct (centre, node) pairs of classes that share a bucket.
 
     Buckets are the bands, and also two neighbouring bands taken together:
     where a common passage fills a band's bucket with unrelated documents, the
@@ -124,7 +131,60 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     members = classes.where("n_shingles > 0").select("node", F.posexplode_outer(F.concat("bands", following)).alias("band", "key"))
     drawn = F.struct(F.xxhash64("node", "band").alias("draw"), "node")
     centres = members.groupBy("band", "key").agg(F.min(drawn)["node"].alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return members.join(centres, ["band", "key"]).where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    return members.join(centres, ["band", "key"]).where("node <> centre").select("centre", "node").distinct()
+
+
+def still_apart(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """(node, component) of the classes whose centre has several others around it, not all in one component.
+
+    Two of them may be alike though neither was compared with the other.
+    """
+    around = met.join(parts, "node").join(parts.select(F.col("node").alias("centre"), F.col("component").alias("of_centre")), "centre")
+    mixed = around.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.col("component") != F.col("of_centre")).alias("apart")).where("n > 1 and apart")
+    members = met.join(small_side(written(mixed.select("centre"), "mixed-centres")), "centre")
+    return parts.join(members.select(F.explode(F.array("centre", "node")).alias("node")).distinct(), "node")
+
+
+def pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of different components that may share ``percent`` percent, from (node, component, set).
+
+    All shingles are put in one order: first those held by a single component,
+    then from rare to common.  Two sets share nothing before the first shingle
+    they have in common, so what each holds from there on bounds their overlap,
+    and pairs that cannot reach the threshold are never made.  The bound is
+    strictest for the smaller set, which therefore leads.  In each shingle's
+    list the component with most sets is not joined with itself.
+    """
+    listed = sets.select("node", "component", (F.octet_length("set") / 8).cast("long").alias("size"), F.explode(F.pandas_udf(as_numbers, "array<long>")("set")).alias("shingle"))
+    several = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    several = small_side(written(several.select("shingle", "n"), "common-shingles"))
+    held = listed.join(several, "shingle").groupBy("node", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    placed = held.select("node", "component", "size", F.size("common").alias("n_common"), F.posexplode("common").alias("at", "key"))
+    placed = placed.select("node", "component", "size", F.col("key.shingle").alias("shingle"), (F.col("n_common") - F.col("at")).alias("rest"))
+    placed = written(placed.where(100 * F.col("rest") >= percent * F.col("size")), "rarest-shingles")
+    main = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+    main = small_side(written(main.where("parts > 1").drop("parts"), "main-components"))
+    placed = written(placed.join(main, "shingle").withColumn("in_main", F.col("component") == F.col("main")).drop("main"), "rarest-shingles")
+    leading = placed.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
+    other = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest", "in_main")])
+    reach = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))
+    fits = (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_size")) & reach
+    met = lambda x, y: x.join(y.withColumnRenamed("shingle", "_shingle"), (F.col("shingle") == F.col("_shingle")) & fits).select("node", "other_node")
+    found = met(leading.where("not in_main"), other).union(met(leading.where("in_main"), other.where("not other_in_main")))
+    return found.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets share ``percent`` percent of their union."""
+    overlap = F.pandas_udf(shared, "long")
+    size = (F.octet_length("set_of_a") + F.octet_length("set_of_b")) / 8
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_of_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_of_b")), "b")
+        .select("a", "b", size.cast("long").alias("both"), overlap("set_of_a", "set_of_b").alias("shared"))
+        .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
+        .select("a", "b")
+    )
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -165,21 +225,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
-    pairs = written(candidate_pairs(classes), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    met = written(candidate_pairs(classes), "pairs")
+    nodes = met.select(F.explode(F.array("centre", "node")).alias("node")).distinct()
     wanted = written(classes.join(nodes, "node").select("node", F.col("sample.doc_id").alias("_doc"), F.col("sample.text_key").alias("_key")), "wanted")
     to_set = F.pandas_udf(as_sets, "binary")
     found = texts.join(small_side(wanted), (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
     full = written(found.select("node", to_set("text").alias("set")), "sets").dropDuplicates(["node"])
-    overlap = F.pandas_udf(shared, "long")
-    size = (F.octet_length("set_of_a") + F.octet_length("set_of_b")) / 8
-    confirmed = (
-        pairs.join(full.select(F.col("node").alias("a"), F.col("set").alias("set_of_a")), "a")
-        .join(full.select(F.col("node").alias("b"), F.col("set").alias("set_of_b")), "b")
-        .select("a", "b", size.cast("long").alias("both"), overlap("set_of_a", "set_of_b").alias("shared"))
-        .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
-    )
-    grouped = components(written(confirmed.select("a", "b"), "links"))
+    pairs = met.select(F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b")).distinct()
+    grouped = components(written(alike(pairs, full, percent), "links"))
+    parts = written(wanted.select("node").join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")), "parts")
+    apart = written(full.join(small_side(written(still_apart(met, parts), "apart")), "node"), "sets-apart")
+    links = alike(written(pairs_by_rarest(apart, percent), "rarest-pairs"), apart, percent)
+    of = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"part_{name}"))
+    joined = components(written(links.join(of("a"), "a").join(of("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links"))
+    grouped = parts.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
     labelled = classes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_class = labelled.join(smallest, "component").select(*sets, "component_id")

@@ -66,6 +66,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_alike_pages_of_one_template_are_linked(spark):
+    """Made-up pages, about 82 percent alike by their template, and pairs of them about 87 percent."""
+    page = lambda pair, own: f"{prose(1, 184)} {prose(100 + pair, 5)} {prose(1000 + own, 14)}"
+    texts = [(i, page(i // 2, i)) for i in range(600)]
+    sets = [shingle_set(t) for _, t in texts]
+    like = lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    assert all(like(i, i + 1) >= 0.85 > like(i, (i + 2) % 600) for i in range(0, 600, 2))
+    rows = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(600)}
+
+
 def test_later_repeats_are_cut_once(docs, texts, nothing):
     left = {(r.doc_id, r.n_runs): r.text for r in line_dedup.without_repeats(docs).collect()}
     assert left[(1, 0)] == texts[0][1]
