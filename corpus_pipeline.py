@@ -16,6 +16,9 @@ from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, quer
 from lakeforge.llm.common import small_side, written
 from lakeforge.session import table_path
 
+#: Documents that share so much of their shingles are copies of one another.
+NEAR_COPY_PERCENT = 80
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without those named by (doc_id, text_key) in ``dropped``."""
@@ -37,7 +40,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near-duplicates, that with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    return without(docs, near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

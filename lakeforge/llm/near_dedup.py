@@ -12,8 +12,9 @@ can fail to share.  Every pair is confirmed on the full sets before it links.
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ from lakeforge.llm.common import keyed, small_side, written
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
-BANDS, BAND_BINS = 21, 6
-BINS = BANDS * BAND_BINS
+BAND_BINS = 6
+#: Share of the pairs at exactly the threshold that may have no band in common.
+MISSED = 1 / 20_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TRIES = 1024
 
@@ -60,47 +62,61 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
-EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
-DONORS = np.random.default_rng(7).integers(0, BINS, (TRIES, BINS))
+def bands_for(percent: int) -> int:
+    """How many bands bring together all but ``MISSED`` of the pairs that are ``percent`` percent alike."""
+    apart = 1 - min(percent / 100, 0.99) ** BAND_BINS
+    return math.ceil(math.log(MISSED) / math.log(apart))
 
 
-def band_keys(hashes: np.ndarray) -> np.ndarray:
+def bin_plan(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lower edges of the sketch's bins, and for each bin the order in which others fill in for it."""
+    bins = bands * BAND_BINS
+    edges = np.array([(i << 64) // bins for i in range(bins)], np.uint64)
+    return edges, np.random.default_rng(7).integers(0, bins, (TRIES, bins))
+
+
+def band_keys(hashes: np.ndarray, edges: np.ndarray, donors: np.ndarray) -> np.ndarray:
     """One key per band of the one-permutation sketch of a non-empty sorted set.
 
     The value range is cut into equal bins and each bin keeps its smallest
     hash.  An empty bin takes the value of the first filled bin in a random
     order of its own (optimal densification).
     """
-    at = np.searchsorted(hashes, EDGES)
+    at = np.searchsorted(hashes, edges)
     ends = np.append(at[1:], len(hashes))
     filled = at < ends
-    source = np.arange(BINS)
+    source = np.arange(len(edges))
     if not filled.all():
         for tries in (16, TRIES):
-            found = filled[DONORS[:tries]]
+            found = filled[donors[:tries]]
             if found.any(axis=0)[~filled].all():
                 break
-        donor = DONORS[found.argmax(axis=0), source]
+        donor = donors[found.argmax(axis=0), source]
         donor = np.where(found.any(axis=0), donor, np.flatnonzero(filled)[0])
         source = np.where(filled, source, donor)
-    least = hashes[at[source]].reshape(BANDS, BAND_BINS)
-    key = np.zeros(BANDS, np.uint64)
+    least = hashes[at[source]].reshape(-1, BAND_BINS)
+    key = np.zeros(len(least), np.uint64)
     for i in range(BAND_BINS):
         key = mixed(key * MIX + least[:, i])
     return key
 
 
-def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The set size, a 128-bit key of the whole set and the band keys of each text."""
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            s = shingles(text)
-            bands = band_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64)
-            a, b = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (mixed(s), mixed(s * MIX)))
-            rows.append((len(s), a, b, bands))
-        out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands"])
-        yield pd.concat([batch[["doc_id", "text_key"]].reset_index(drop=True), out], axis=1)
+def sketcher(bands: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that gives the set size, a 128-bit key of the whole set and the band keys of each text."""
+
+    def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plan = bin_plan(bands)
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                s = shingles(text)
+                keys = band_keys(s, *plan).view(np.int64) if len(s) else np.empty(0, np.int64)
+                a, b = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (mixed(s), mixed(s * MIX)))
+                rows.append((len(s), a, b, keys))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_a", "set_b", "bands"])
+            yield pd.concat([batch[["doc_id", "text_key"]].reset_index(drop=True), out], axis=1)
+
+    return sketched
 
 
 def as_sets(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -127,7 +143,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     finer bucket still brings alike ones together.  The centre is drawn anew
     in each bucket, so a wide group is seen from many sides.
     """
-    following = F.transform("bands", lambda x, i: F.xxhash64(x, F.get("bands", F.pmod(i + 1, F.lit(BANDS)))))
+    following = F.transform("bands", lambda x, i: F.xxhash64(x, F.get("bands", F.pmod(i + 1, F.size("bands")))))
     members = classes.where("n_shingles > 0").select("node", F.posexplode_outer(F.concat("bands", following)).alias("band", "key"))
     drawn = F.struct(F.xxhash64("node", "band").alias("draw"), "node")
     centres = members.groupBy("band", "key").agg(F.min(drawn)["node"].alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -216,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows fall in one group, and other columns are ignored.
     """
     texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    sketches = written(texts.mapInPandas(sketched, SKETCHES), "sketches")
+    sketches = written(texts.mapInPandas(sketcher(bands_for(percent)), SKETCHES), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     classes = written(
         sketches.where("n_shingles > 0")
