@@ -39,8 +39,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near-duplicates, that with the smallest id."""
-    return without(docs, near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT).where("not kept"))
+    """One row of every group of near-duplicates: the document with the smallest id, once if it repeats."""
+    found = written(near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT), "near-copies")
+    left = without(docs, found.where("not first"))
+    repeated = small_side(written(found.where("first").groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "repeated"))
+    same_doc = left["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(left["text"]) == F.col("_key"))
+    once = left.join(repeated, same_doc, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, same_doc, "left_anti").unionByName(once)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -226,8 +226,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents link when they share at least ``percent`` percent of the union
     of their shingle sets.  Returns doc_id, text_key, n_shingles, component_id
-    (the smallest doc_id reachable over links) and kept (whether that is the
-    document itself).  A null or empty text has no shingles and links with
+    (the smallest doc_id reachable over links), kept (whether that is the
+    document's own id) and first (whether it is the one document that stands for
+    its group, also where ids repeat or are null).  A null or empty text has no shingles and links with
     nothing, a null id is never chosen while the group has another, repeated
     rows fall in one group, and other columns are ignored.
     """
@@ -256,7 +257,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     joined = components(written(links.join(of("a"), "a").join(of("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct(), "links"))
     grouped = parts.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
     labelled = classes.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_class = labelled.join(smallest, "component").select(*sets, "component_id")
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.min("sample").alias("stands"))
+    of_class = labelled.join(smallest, "component").select(*sets, "component_id", "stands")
     out = sketches.join(of_class, sets, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    first = F.col("stands").isNull() | (F.col("doc_id").eqNullSafe(F.col("stands.doc_id")) & (F.col("text_key") == F.col("stands.text_key")))
+    return out.select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), first.alias("first"))
