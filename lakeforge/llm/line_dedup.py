@@ -3,7 +3,8 @@
 A line is what ends with a line break or a sentence end, so a passage pasted
 into the middle of a paragraph still brings whole lines along.  The smallest
 hash of every window of consecutive lines is a fingerprint: two texts that
-share a full window of lines are certain to share one.  Each fingerprint is
+share a full window of lines are certain to share one.  A line as long as a passage is a
+fingerprint by itself.  Each fingerprint is
 matched with its first occurrence in the corpus only, the match is extended
 both ways, line by line and then word by word, and a run that is long enough is
 cut from the later text.
@@ -44,17 +45,18 @@ def line_marks(lines: Column) -> Column:
     return F.transform(F.transform(lines, plain), lambda line: F.struct(F.xxhash64(line).alias("hash"), words(line).alias("n")))
 
 
-def fingerprints(texts: DataFrame, window: int) -> DataFrame:
-    """(hash, at) of the window minima of each text, with hash and length of the lines beside them."""
+def fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
+    """(hash, at) of the window minima of each text and of its lines of ``min_words`` words or more, with hash and length of the lines beside them."""
     read = texts.select("doc_id", "text_key", line_marks(text_lines(F.col("text"))).alias("_lines"))
     beside = lambda i: F.get("_lines", i)
     hashed = lambda x, i: F.when(x["n"] >= MIN_LINE_WORDS, x["hash"]).otherwise(F.xxhash64(x["hash"], *[beside(i + k)["hash"] for k in range(1, MIN_LINE_WORDS)]))
     placed = F.transform("_lines", lambda x, i: F.struct(hashed(x, i).alias("hash"), i.alias("at"), x["n"].alias("n"), beside(i - 1).alias("before"), beside(i + 1).alias("after")))
     read = read.select("doc_id", "text_key", F.filter(placed, lambda x: x["n"] > 0).alias("_full"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_full") - window + 1, F.lit(1)))
-    read = read.select("doc_id", "text_key", F.transform(starts, lambda i: F.array_min(F.slice("_full", i, window))).alias("_least"))
+    read = read.select("doc_id", "text_key", "_full", F.transform(starts, lambda i: F.array_min(F.slice("_full", i, window))).alias("_least"))
     chosen = F.filter("_least", lambda x, i: x.isNotNull() & ~F.coalesce(F.get("_least", i - 1)["at"] == x["at"], F.lit(False)))
-    return read.select("doc_id", "text_key", F.inline(chosen))
+    by_length = F.concat(F.filter(chosen, lambda x: x["n"] < min_words), F.filter("_full", lambda x: x["n"] >= min_words))
+    return read.select("doc_id", "text_key", F.inline(by_length))
 
 
 def equal_words(a: Column, b: Column, from_end: bool) -> Column:
@@ -115,7 +117,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     Earlier means a smaller doc_id, or an earlier place in the same document.
     """
     texts = keyed(docs).where(F.col("text").isNotNull())
-    prints = written(fingerprints(texts, window), "fingerprints")
+    prints = written(fingerprints(texts, window, min_words), "fingerprints")
     where = F.struct("doc_id", "text_key", "at", "before", "after")
     first = prints.groupBy("hash").agg(F.min(where).alias("source"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     first = small_side(written(first, "first-lines"), 300_000)
