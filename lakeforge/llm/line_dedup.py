@@ -5,8 +5,9 @@ into the middle of a paragraph still brings whole lines along.  The smallest
 hash of every window of consecutive lines is a fingerprint: two texts that
 share a full window of lines are certain to share one.  A line as long as a passage is a
 fingerprint by itself.  Each fingerprint is
-matched with its first occurrence in the corpus only, the match is extended
-both ways, line by line and then word by word, and a run that is long enough is
+matched with its first occurrence in the corpus, and with the first that has the
+same line before it or behind it, so that a common line does not hide a longer
+passage.  The match is extended both ways, line by line and then word by word, and a run that is long enough is
 cut from the later text.
 """
 
@@ -119,14 +120,16 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     texts = keyed(docs).where(F.col("text").isNotNull())
     prints = written(fingerprints(texts, window, min_words), "fingerprints")
     where = F.struct("doc_id", "text_key", "at", "before", "after")
-    first = prints.groupBy("hash").agg(F.min(where).alias("source"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
+    beside = lambda side, name: F.when(F.col(side).isNotNull(), F.xxhash64("hash", F.col(side)["hash"], F.lit(name)))
+    prints = prints.withColumn("key", F.explode(F.array_compact(F.array(F.col("hash"), beside("before", "before"), beside("after", "after")))))
+    first = prints.groupBy("key").agg(F.min(where).alias("source"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
     first = small_side(written(first, "first-lines"), 300_000)
     same_side = lambda side: F.col(side)["hash"].eqNullSafe(F.col(f"source.{side}.hash")) & F.col(side).isNotNull()
     rest = lambda side: F.coalesce(F.least(F.col(side)["n"], F.col(f"source.{side}.n")), F.lit(0))
     itself = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_key") == F.col("source.text_key")) & (F.col("at") == F.col("source.at"))
     long_enough = same_side("before") | same_side("after") | (F.col("n") + rest("before") + rest("after") >= min_words)
     matches = written(
-        prints.join(first, "hash").where(~itself & long_enough)
+        prints.join(first, "key").where(~itself & long_enough)
         .groupBy("doc_id", "text_key", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
         .agg(F.collect_set(F.col("at") - F.col("source.at")).alias("shifts")),
         "line-matches",
