@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, personal_data, quality, sharding, toxicity
+from lakeforge.llm import decontamination, fill_in_middle, line_dedup, near_dedup, packing, personal_data, quality, secret_scan, sharding, spelling, toxicity
 from lakeforge.session import table_path
 
 
@@ -73,9 +73,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, as counts, a digest of the fixed kinds and all spans."""
     found = personal_data.personal_data(read(spark, folder, "documents"))
-    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
     count = lambda kind: F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *[count(k) for k in personal_data.KINDS],
         F.sha2(listed(F.col("entities")), 256).alias("base_sha256"), listed(F.concat("entities", "terms")).alias("spans"),
     )
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text, kind:start:end each."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts and a digest of passwords, access keys and hexadecimal keys, and all spans."""
+    found = secret_scan.secrets(read(spark, folder, "documents"))
+    kinds = ("assign", "access", "hex")
+    of = lambda *names: F.filter("spans", lambda s: s["kind"].isin(*names))
+    return found.select("doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds], F.sha2(listed(of(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example cut at line ends, half of them suffix first, with digests of the example and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def word_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of every word of seven letters or more that occurs twice or more, with one in 31 words mistyped."""
+    words = spelling.with_slips(spelling.document_words(read(spark, folder, "documents"), 7), 31).where(F.length("word") >= 7)
+    return spelling.spelling_variants(spelling.frequent_words(words, 2))

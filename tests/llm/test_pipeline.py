@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from lakeforge.llm import near_dedup
-from test_documents import prose, shingle_set
+from test_text_operators import prose, shingle_set
 
 
 def test_copies_that_are_80_percent_alike_go(spark):

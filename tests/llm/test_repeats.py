@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from lakeforge.llm import line_dedup
-from test_documents import prose
+from test_text_operators import prose
 
 
 def test_a_passage_of_one_line_is_found(spark):
