@@ -3,8 +3,10 @@
 Words are compared by asymmetric chunks.  One word is cut into two disjoint
 chunks, and a single edit leaves one of them whole.  The other word offers its
 grams of the same sizes at the places where such a chunk can stand: where it
-stood, or one further on if a letter was put in before it.  Words that share one
-are compared letter by letter.
+stood, or one further on if a letter was put in before it.  The half that the edit
+hit is cut into two chunks in turn, so words meet only if they agree in one half
+and in half of the other, and few unlike ones do.  Those that meet are
+compared letter by letter.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from lakeforge.llm.common import lower_ascii, text_or_empty, written
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
-CHUNKS = 2
+#: Two chunks, each cut into two in turn.
+QUARTERS = 4
 
 
 def frequent_words(words: DataFrame, least_times: int) -> DataFrame:
@@ -37,18 +40,21 @@ def with_slips(words: DataFrame, one_in: int) -> DataFrame:
     return words.select("doc_id", F.when(draw % one_in == 0, slipped).otherwise(F.col("word")).alias("word"))
 
 
-def other_chunks(word: Column, length: Column, inserted: int) -> Column:
-    """For each chunk, a key of what stands beside it in a word of ``length`` letters, of which ``word`` has ``inserted`` more."""
-    edge = lambda i: F.floor(length * i / CHUNKS).cast("int")
+def untouched(word: Column, length: Column, inserted: int) -> Column:
+    """For each quarter that an edit can hit, a key of the chunks it leaves whole.
+
+    The quarters are those of a word of ``length`` letters, of which ``word`` has ``inserted`` more.
+    """
+    edge = lambda i: F.floor(length * i / QUARTERS).cast("int")
     rest = lambda i: F.concat(word.substr(F.lit(1), edge(i)), word.substr(edge(i + 1) + 1 + inserted, F.length(word)))
-    return F.array(*[F.xxhash64(length, F.lit(i), rest(i)) for i in range(CHUNKS)])
+    return F.array(*[F.xxhash64(length, F.lit(i), rest(i)) for i in range(QUARTERS)])
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Every pair of distinct words (word, n, other, other_n) that one inserted, deleted or replaced letter turns into each other, both ways round."""
     length = F.length("word")
-    chunks = words.select("word", "n", F.explode(other_chunks(F.col("word"), length, 0)).alias("key"))
-    grams = F.concat(*[F.transform(other_chunks(F.col("word"), length - d, d), lambda key: F.struct(key.alias("key"), F.lit(d).alias("inserted"))) for d in (0, 1)])
+    chunks = words.select("word", "n", F.explode(untouched(F.col("word"), length, 0)).alias("key"))
+    grams = F.concat(*[F.transform(untouched(F.col("word"), length - d, d), lambda key: F.struct(key.alias("key"), F.lit(d).alias("inserted"))) for d in (0, 1)])
     grams = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.inline(grams))
     once = (F.col("inserted") == 1) | (F.col("word") < F.col("other"))
     pairs = chunks.join(grams, "key").where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n").distinct()
