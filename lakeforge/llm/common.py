@@ -33,6 +33,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(F.col("text")).alias("text_key"), "text")
 
 
+def as_rows(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, text_key) of every document, with all its columns in ``row``, where no name can clash."""
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), F.xxhash64(F.col("text")).alias("text_key"))
+
+
+def same_document(left: DataFrame, right: DataFrame) -> Column:
+    """Whether two sides keyed by (doc_id, text_key) speak of the same document."""
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["text_key"] == right["text_key"])
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the session's shared work folder and read back.
 

@@ -1,14 +1,15 @@
 """Removing passages that repeat earlier text, by winnowing over line hashes.
 
 A line is what ends with a line break or a sentence end, so a passage pasted
-into the middle of a paragraph still brings whole lines along.  The smallest
-hash of every window of consecutive lines is a fingerprint: two texts that
-share a full window of lines are certain to share one.  A line as long as a passage is a
-fingerprint by itself.  Each fingerprint is
-matched with its first occurrence in the corpus, and with the first that has the
-same line before it or behind it, so that a common line does not hide a longer
-passage.  The match is extended both ways, line by line and then word by word, and a run that is long enough is
-cut from the later text.
+into the middle of a paragraph still brings whole lines along.  Two lines in a row are
+hashed together, and the smallest hash of every window of such pairs is a
+fingerprint: two texts that share a full window are certain to share one.  A line
+as long as a passage is a fingerprint by itself.
+
+Fingerprints are counted first as bare hashes.  Only those that occur again get
+places, and each place is matched with the first.  A match is extended both ways, line
+by line and then word by word, and a run that is long enough is cut from the
+later text.  Texts that repeat an earlier one as a whole never get that far.
 """
 
 from __future__ import annotations
@@ -16,23 +17,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import keyed, small_side, text_or_empty, written
+from lakeforge.llm.common import as_rows, keyed, same_document, small_side, written
 
 #: Just behind a line break, or behind the space that follows a sentence end.
 LINE_START = r"(?<=[\n\x20])(?<=\n|[.!?]\x20)"
 BLANKS = " \t\r\n"
-WORD = r"[^\s]+"
-#: Shorter lines repeat by chance; they are hashed together with the lines that follow.
-MIN_LINE_WORDS = 4
+#: Two lines of so many bytes for each word of a passage are a fingerprint whatever their hash.
+WIDE_PAIR = 4
 #: Stands where a text is cut; texts that hold it themselves are cut by the pattern instead.
 CUT = "\x01"
 
 
 def text_lines(text: Column) -> Column:
-    """The text cut into lines that keep their own ends; put together they are the text."""
+    """The text cut into lines that keep their own ends, with the empty lines behind them; put together they are the text."""
     marked = text
     for end in ("\n", ". ", "! ", "? "):
         marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
+    marked = F.replace(marked, F.lit(CUT + "\n"), F.lit("\n"))
     return F.when(F.contains(text, F.lit(CUT)), F.split(text, LINE_START)).otherwise(F.split(marked, CUT))
 
 
@@ -40,24 +41,23 @@ def plain(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS))
 
 
-def line_marks(lines: Column) -> Column:
-    """Hash and number of words of each line, without the blanks around it; words are told by single spaces."""
-    words = lambda line: F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
-    return F.transform(F.transform(lines, plain), lambda line: F.struct(F.xxhash64(line).alias("hash"), words(line).alias("n")))
+def n_words(line: Column) -> Column:
+    """Number of words of a line without blanks around it; words are told by single spaces."""
+    return F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
 
 
 def fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
-    """(hash, at) of the window minima of each text and of its lines of ``min_words`` words or more, with hash and length of the lines beside them."""
-    read = texts.select("doc_id", "text_key", line_marks(text_lines(F.col("text"))).alias("_lines"))
-    beside = lambda i: F.get("_lines", i)
-    hashed = lambda x, i: F.when(x["n"] >= MIN_LINE_WORDS, x["hash"]).otherwise(F.xxhash64(x["hash"], *[beside(i + k)["hash"] for k in range(1, MIN_LINE_WORDS)]))
-    placed = F.transform("_lines", lambda x, i: F.struct(hashed(x, i).alias("hash"), i.alias("at"), x["n"].alias("n"), beside(i - 1).alias("before"), beside(i + 1).alias("after")))
-    read = read.select("doc_id", "text_key", F.filter(placed, lambda x: x["n"] > 0).alias("_full"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_full") - window + 1, F.lit(1)))
-    read = read.select("doc_id", "text_key", "_full", F.transform(starts, lambda i: F.array_min(F.slice("_full", i, window))).alias("_least"))
-    chosen = F.filter("_least", lambda x, i: x.isNotNull() & ~F.coalesce(F.get("_least", i - 1)["at"] == x["at"], F.lit(False)))
-    by_length = F.concat(F.filter(chosen, lambda x: x["n"] < min_words), F.filter("_full", lambda x: x["n"] >= min_words))
-    return read.select("doc_id", "text_key", F.inline(by_length))
+    """(doc_id, text_key, key, at) of the window minima over pairs of lines, of pairs that fill most of a passage, and of lines of ``min_words`` words or more."""
+    read = texts.select("doc_id", "text_key", F.transform(text_lines(F.col("text")), plain).alias("_lines"))
+    long = F.transform("_lines", lambda x, i: F.when(F.octet_length(x) >= 2 * min_words - 1, F.when(n_words(x) >= min_words, F.struct(F.xxhash64(x, F.lit(min_words)).alias("key"), i.alias("at")))))
+    read = read.select("doc_id", "text_key", F.array_compact(long).alias("_long"), F.transform("_lines", lambda x: F.xxhash64(x)).alias("_hashes"), F.transform("_lines", lambda x: F.octet_length(x)).alias("_sizes"))
+    pairs = F.transform("_hashes", lambda h, i: F.struct(F.xxhash64(h, F.get("_hashes", i + 1)).alias("key"), i.alias("at")))
+    read = read.where("size(_hashes) > 1 or size(_long) > 0").select("doc_id", "text_key", "_long", "_sizes", F.slice(pairs, 1, F.size("_hashes") - 1).alias("_pairs"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_pairs") - window + 1, F.lit(1)))
+    wide = lambda x: F.get("_sizes", x["at"]) + F.get("_sizes", x["at"] + 1) >= WIDE_PAIR * min_words
+    read = read.select("doc_id", "text_key", "_sizes", F.concat("_long", F.filter("_pairs", wide)).alias("_long"), F.transform(starts, lambda i: F.array_min(F.slice("_pairs", i, window))).alias("_least"))
+    chosen = F.filter("_least", lambda x, i: x.isNotNull() & ~F.coalesce(F.get("_least", i - 1)["at"] == x["at"], F.lit(False)) & ~wide(x))
+    return read.select("doc_id", "text_key", F.inline(F.concat(chosen, "_long")))
 
 
 def equal_words(a: Column, b: Column, from_end: bool) -> Column:
@@ -66,19 +66,22 @@ def equal_words(a: Column, b: Column, from_end: bool) -> Column:
     Most lines differ in the very word that comes first, up to a space; those are not cut into words.
     """
     nearest = lambda line: F.substring_index(plain(line), " ", -1 if from_end else 1)
-    words = lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0))
+    words = lambda line: F.array_remove(F.split(plain(line), " "), "")
     turned = (lambda line: F.reverse(words(line))) if from_end else words
     equal = F.zip_with(turned(a), turned(b), lambda x, y: x.eqNullSafe(y))
     return F.when(nearest(a) != nearest(b), 0).otherwise(F.array_position(F.concat(equal, F.array(F.lit(False))), False) - 1).cast("int")
 
 
-def shared_runs(shift: Column, min_words: int) -> Column:
+def shared_runs(match: Column, min_words: int) -> Column:
     """Runs of lines of ``_mine`` equal to lines ``shift`` earlier in ``_theirs``, with the words common beyond both ends.
 
+    Lines are compared as far from the fingerprints found at this shift as a passage of one-word lines would reach.
     Runs that would be too short even with the whole lines beside them are left out.
     """
+    shift = match["shift"]
     mine, theirs = (lambda i: F.get("_mine", i)), (lambda i: F.get("_theirs", i - shift))
-    low, high = F.greatest(shift, F.lit(0)), F.least(F.size("_mine"), F.size("_theirs") + shift)
+    low = F.greatest(shift, F.lit(0), match["from"] - min_words)
+    high = F.least(F.size("_mine"), F.size("_theirs") + shift, match["to"] + 2 + min_words)
     inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(F.get("_my_hashes", i) == F.get("_their_hashes", i - shift), F.lit(False)))
     breaks = F.concat(F.array(low - 1), inner, F.array(high))
 
@@ -97,59 +100,91 @@ def shared_runs(shift: Column, min_words: int) -> Column:
     return F.flatten(F.transform(F.array(breaks), between))
 
 
+def joined_runs(runs: Column) -> Column:
+    """Runs that overlap or touch made one, in order of their lines."""
+    ends = ("first", "last", "words_before", "words_after")
+    ordered = F.array_sort(F.transform(runs, lambda r: F.struct(r["first"].alias("first"), (-r["words_before"]).alias("_most"), *[r[c].alias(c) for c in ends[1:]])))
+    ordered = F.transform(ordered, lambda r: F.struct(*[r[c].alias(c) for c in ends]))
+
+    def step(acc: Column, r: Column) -> Column:
+        open_run = acc["open"]
+        after = F.when(r["last"] > open_run["last"], r["words_after"]).when(r["last"] == open_run["last"], F.greatest(r["words_after"], open_run["words_after"])).otherwise(open_run["words_after"])
+        longer = F.struct(open_run["first"].alias("first"), F.greatest(open_run["last"], r["last"]).alias("last"), open_run["words_before"].alias("words_before"), after.alias("words_after"))
+        touches = r["first"] <= open_run["last"] + 1
+        return F.struct(F.when(touches, acc["done"]).otherwise(F.array_append(acc["done"], open_run)).alias("done"), F.when(touches, longer).otherwise(r).alias("open"))
+
+    begin = F.struct(F.slice(ordered, 1, 0).alias("done"), F.get(ordered, F.lit(0)).alias("open"))
+    return F.aggregate(F.slice(ordered, 2, F.size(ordered)), begin, step, lambda acc: F.array_append(acc["done"], acc["open"]))
+
+
 def remaining(lines: Column, runs: Column) -> Column:
-    """The text without the runs: whole lines go, and the common words of the lines beside them."""
+    """The text between joined runs: their lines go, and the common words of the lines beside them."""
 
-    def kept(line: Column, i: Column) -> Column:
+    def cut(line: Column, head: Column, tail: Column) -> Column:
         words = F.regexp_extract_all(line, F.lit(r"\s*[^\s]+\s*"), F.lit(0))
-        most = lambda test, name: F.coalesce(F.array_max(F.transform(F.filter(runs, test), lambda r: r[name])), F.lit(0))
-        head, tail = most(lambda r: r["last"] + 1 == i, "words_after"), most(lambda r: r["first"] - 1 == i, "words_before")
-        cut = F.concat_ws("", F.slice(words, head + 1, F.greatest(F.size(words) - head - tail, F.lit(0))))
-        inside = F.exists(runs, lambda r: (r["first"] <= i) & (i <= r["last"]))
-        beside = F.exists(runs, lambda r: (r["last"] + 1 == i) | (r["first"] - 1 == i))
-        return F.when(inside, "").when(beside, cut).otherwise(line)
+        return F.when(head + tail == 0, line).otherwise(F.concat_ws("", F.slice(words, head + 1, F.greatest(F.size(words) - head - tail, F.lit(0)))))
 
-    return F.concat_ws("", F.transform(lines, kept))
+    def before(run: Column, i: Column) -> Column:
+        """What stands between the run and the one before it; the last, made up, ends the text."""
+        start = F.when(i > 0, F.get(runs, i - 1)["last"] + 1).otherwise(0)
+        head = F.when(i > 0, F.get(runs, i - 1)["words_after"]).otherwise(0)
+        n, tail = run["first"] - start, run["words_before"]
+        one, zero = F.get(lines, start), F.lit(0)
+        whole = F.concat(cut(one, head, zero), F.concat_ws("", F.slice(lines, start + 2, F.greatest(n - 2, zero))), cut(F.get(lines, run["first"] - 1), zero, tail))
+        return F.when(n <= 0, "").when(n == 1, cut(one, head, tail)).otherwise(whole)
 
+    end = F.struct(F.size(lines).alias("first"), F.size(lines).alias("last"), F.lit(0).alias("words_before"), F.lit(0).alias("words_after"))
+    return F.concat_ws("", F.transform(F.array_append(runs, end), before))
 
-def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
-    """(doc_id, text_key, runs, text) of the documents that repeat earlier text; ``text`` is what is left.
 
-    Earlier means a smaller doc_id, or an earlier place in the same document.
-    """
-    texts = keyed(docs).where(F.col("text").isNotNull())
+def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, text_key) of the texts of ``min_words`` words or more that stand as a whole in a document before."""
+    long = texts.where(F.octet_length("text") >= 2 * min_words - 1).select("doc_id", "text_key", (F.size(F.split("text", r"\s+")) >= min_words).alias("long"))
+    copied = long.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count_if(F.col("doc_id").isNull()).alias("none"), F.count(F.lit(1)).alias("n"), F.first("long").alias("long"))
+    copied = small_side(written(copied.where("n > 1 and long").drop("n", "long"), "copied-texts"))
+    later = F.when(F.col("none") > 0, F.col("doc_id").isNotNull()).otherwise(F.col("doc_id") > F.col("first"))
+    return written(texts.select("doc_id", "text_key").join(copied, "text_key").where(later).select("doc_id", "text_key").distinct(), "later-copies")
+
+
+def line_matches(texts: DataFrame, min_words: int, window: int) -> DataFrame:
+    """(doc_id, text_key, source_id, source_key, shifts) of texts that share fingerprints with the first text to hold them."""
     prints = written(fingerprints(texts, window, min_words), "fingerprints")
-    where = F.struct("doc_id", "text_key", "at", "before", "after")
-    beside = lambda side, name: F.when(F.col(side).isNotNull(), F.xxhash64("hash", F.col(side)["hash"], F.lit(name)))
-    prints = prints.withColumn("key", F.explode(F.array_compact(F.array(F.col("hash"), beside("before", "before"), beside("after", "after")))))
-    first = prints.groupBy("key").agg(F.min(where).alias("source"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
-    first = small_side(written(first, "first-lines"), 300_000)
-    same_side = lambda side: F.col(side)["hash"].eqNullSafe(F.col(f"source.{side}.hash")) & F.col(side).isNotNull()
-    rest = lambda side: F.coalesce(F.least(F.col(side)["n"], F.col(f"source.{side}.n")), F.lit(0))
+    again = prints.groupBy("key").count().where("count > 1").select("key")
+    places = written(prints.join(small_side(written(again, "repeated-prints")), "key"), "print-places")
+    first = places.groupBy("key").agg(F.min(F.struct("doc_id", "text_key", "at")).alias("source"))
     itself = F.col("doc_id").eqNullSafe(F.col("source.doc_id")) & (F.col("text_key") == F.col("source.text_key")) & (F.col("at") == F.col("source.at"))
-    long_enough = same_side("before") | same_side("after") | (F.col("n") + rest("before") + rest("after") >= min_words)
-    matches = written(
-        prints.join(first, "key").where(~itself & long_enough)
-        .groupBy("doc_id", "text_key", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
-        .agg(F.collect_set(F.col("at") - F.col("source.at")).alias("shifts")),
+    return written(
+        places.join(small_side(written(first, "first-places"), 300_000), "key").where(~itself)
+        .groupBy("doc_id", "text_key", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"), (F.col("at") - F.col("source.at")).alias("shift"))
+        .agg(F.min("at").alias("from"), F.max("at").alias("to"))
+        .groupBy("doc_id", "text_key", "source_id", "source_key").agg(F.collect_list(F.struct("shift", "from", "to")).alias("shifts")),
         "line-matches",
     )
-    both = matches.select("doc_id", "text_key").union(matches.select("source_id", "source_key")).distinct()
-    wanted = small_side(written(both.toDF("_doc", "_key"), "line-sources"))
-    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    involved = texts.join(wanted, same_doc, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
-    involved = written(involved.withColumn("marks", line_marks(F.col("lines"))), "line-texts")
 
-    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("marks.hash").alias("_my_hashes"), F.col("marks.n").alias("_my_counts"))
-    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("marks.hash").alias("_their_hashes"))
+
+def repeated_runs(texts: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
+    """(doc_id, text_key, runs, text) of the documents that repeat earlier text; ``text`` is what is left.
+
+    Earlier means a smaller doc_id, or an earlier place in the same document.
+    """
+    matches = line_matches(texts, min_words, window)
+    wanted = small_side(written(matches.select("doc_id", "text_key").union(matches.select("source_id", "source_key")).distinct(), "line-sources"))
+    involved = texts.join(wanted, same_document(texts, wanted), "left_semi").dropDuplicates(["doc_id", "text_key"])
+    involved = involved.select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
+    involved = written(involved.select("*", F.transform("lines", lambda x: F.xxhash64(plain(x))).alias("hashes"), F.transform("lines", lambda x: n_words(plain(x))).alias("counts")), "line-texts")
+
+    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
+    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
+    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
     runs = (
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))
-        .select("doc_id", "text_key", F.explode(F.flatten(F.transform("shifts", lambda shift: shared_runs(shift, min_words)))).alias("run"))
+        .select("doc_id", "text_key", F.explode(F.flatten(F.transform("shifts", lambda match: shared_runs(match, min_words)))).alias("run"))
         .where(F.col("run.n") + F.col("run.words_before") + F.col("run.words_after") >= min_words)
-        .groupBy("doc_id", "text_key").agg(F.collect_set("run").alias("runs"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(*[F.col("run")[c].alias(c) for c in ("first", "last", "words_before", "words_after")])).alias("runs"))
     )
-    return mine.join(runs, same_doc).select("doc_id", "text_key", "runs", remaining(F.col("_mine"), F.col("runs")).alias("text"))
+    cut = mine.join(runs, same_doc).select("doc_id", "text_key", "_mine", joined_runs(F.col("runs")).alias("runs"))
+    return cut.select("doc_id", "text_key", F.size("runs").alias("n_runs"), remaining(F.col("_mine"), F.col("runs")).alias("text"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
@@ -162,12 +197,15 @@ def without_repeats(docs: DataFrame, min_words: int = 50, window: int = 2) -> Da
     stay null; rows that repeat both id and text count as one document and get
     equal results.
     """
-    changed = written(repeated_runs(docs, min_words, window), "line-dedup").select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("text").alias("_left"), F.size("runs").alias("_runs")
-    )
-    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "n_runs")]
-    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.col("text")) == F.col("_key"))
-    ids = small_side(changed.select("_doc", "_key"))
-    same = docs.join(ids, same_doc, "left_anti").select(*others, "text", F.lit(0).alias("n_runs"))
-    cut = docs.join(ids, same_doc, "left_semi").join(changed, same_doc).select(*others, F.col("_left").alias("text"), F.col("_runs").alias("n_runs"))
-    return same.unionByName(cut)
+    texts = keyed(docs).where(F.col("text").isNotNull())
+    copies = later_copies(texts, min_words)
+    seen = small_side(copies)
+    changed = repeated_runs(texts.join(seen, same_document(texts, seen), "left_anti"), min_words, window)
+    changed = written(changed.unionByName(copies.withColumns({"n_runs": F.lit(1), "text": F.lit("")})), "line-dedup")
+    rows, ids = as_rows(docs), small_side(changed.select("doc_id", "text_key"))
+    changed = changed.toDF("_doc", "_key", "_runs", "_left")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("text", "n_runs")]
+    same = rows.join(ids, same_document(rows, ids), "left_anti").select(*others, F.col("row")["text"].alias("text"), F.lit(0).alias("n_runs"))
+    cut = rows.join(ids, same_document(rows, ids), "left_semi")
+    cut = cut.join(changed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+    return same.unionByName(cut.select(*others, F.col("_left").alias("text"), F.col("_runs").alias("n_runs")))
