@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm import decontamination, line_dedup, near_dedup, packing, queries, toxicity
-from lakeforge.llm.common import small_side, written
+from lakeforge.llm.common import as_rows, same_document, small_side, written
 from lakeforge.session import table_path
 
 #: Documents that share so much of their shingles are copies of one another.
@@ -22,8 +22,8 @@ NEAR_COPY_PERCENT = 80
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without those named by (doc_id, text_key) in ``dropped``."""
-    keys = small_side(written(dropped.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "dropped"))
-    return docs.join(keys, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    rows, keys = as_rows(docs), small_side(written(dropped.select("doc_id", "text_key"), "dropped"))
+    return rows.join(keys, same_document(rows, keys), "left_anti").select("row.*")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,17 +35,19 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that repeat earlier text; those that hold nothing else go."""
     left = line_dedup.without_repeats(docs).where("n_runs = 0 or trim(text) <> ''")
-    return left.withColumn("n_chars", F.when(F.col("n_runs") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("n_runs") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+    return left.select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of every group of near-duplicates: the document with the smallest id, once if it repeats."""
     found = written(near_dedup.near_duplicates(docs, NEAR_COPY_PERCENT), "near-copies")
     left = without(docs, found.where("not first"))
-    repeated = small_side(written(found.where("first").groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "repeated"))
-    same_doc = left["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(left["text"]) == F.col("_key"))
-    once = left.join(repeated, same_doc, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, same_doc, "left_anti").unionByName(once)
+    repeated = small_side(written(found.where("first").groupBy("doc_id", "text_key").count().where("count > 1").drop("count"), "repeated"))
+    rows = as_rows(left)
+    once = rows.join(repeated, same_document(rows, repeated), "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return rows.join(repeated, same_document(rows, repeated), "left_anti").unionByName(once).select("row.*")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
