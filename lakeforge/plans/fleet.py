@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.telemetry import parse_events, refine
-from lakeforge.operators import analytics, replay
+from lakeforge.operators import analytics
 from lakeforge.plans import inputs as inp
 from lakeforge.plans.silver import land_bronze
 from lakeforge.schemas import BRONZE_SCHEMA
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables
 from lakeforge.sources.tables import spread
-from lakeforge.streaming import aggregates
+from lakeforge.streaming import aggregates, arrivals
 from lakeforge.streaming.runner import start
 
 
@@ -70,11 +70,18 @@ def recover_unknown_stations(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.recover_stations(tables.read_table(spark, path))
 
 
+#: The streams below take the month's events in two micro-batches.
+MID_MONTH = "2026-03-16 00:00:00"
+
+
 def stream_station_power_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed 10-minute charging windows per station, as the windowed stream emits them
-    for minute micro-batches of arrival (exact batch replay of that stream)."""
-    rows = inp.silver_batches(spark, folder)
-    return replay.window_replay(rows, F.col("is_charging"), "station_id", "power_kw")
+    """Charging power per station in 10-minute windows, each stored once by a stream when it closes."""
+    run_dir = new_run_dir(spark, "station-power")
+    out = f"{run_dir}/windows"
+    write = arrivals.store_power_windows(out, f"{run_dir}/parts", f"{run_dir}/progress")
+    for _ in inp.arrivals_until(spark, folder, [MID_MONTH, None], f"{run_dir}/bronze"):
+        arrivals.run_arrivals(spark, f"{run_dir}/bronze", f"{run_dir}/_checkpoints/windows", write)
+    return tables.read_table(spark, out)
 
 
 def _silver_tail(spark: SparkSession, folder: str, run_dir: str) -> DataFrame:
@@ -93,8 +100,9 @@ def stream_vehicle_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     and the last update per vehicle is the final state."""
     run_dir = new_run_dir(spark, "vehicle-state")
     updates = f"{run_dir}/updates"
-    state = aggregates.vehicle_latest_state(_silver_tail(spark, folder, run_dir))
-    start(state, None, f"{run_dir}/_checkpoints/state", mode="update", foreach_batch=aggregates.upsert_latest(updates))
+    for _ in inp.arrivals_until(spark, folder, [MID_MONTH, None], f"{run_dir}/bronze"):
+        state = aggregates.vehicle_latest_state(arrivals.silver_arrivals(spark, f"{run_dir}/bronze"))
+        start(state, None, f"{run_dir}/_checkpoints/state", mode="update", foreach_batch=aggregates.upsert_latest(updates))
     return aggregates.latest_updates(tables.read_table(spark, updates), "vehicle_id")
 
 

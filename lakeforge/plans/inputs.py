@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.telemetry import refine
-from lakeforge.operators.replay import arrival_batch
+from lakeforge.operators.lateness import MINUTE
 from lakeforge.session import ensure_utc, new_run_dir, table_path
 from lakeforge.sources.tables import read_table, spread, write_snapshot
 
@@ -54,16 +56,27 @@ def written_silver(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def _batched(bronze_rows: DataFrame) -> DataFrame:
-    rows = refine(bronze_rows, keep=["_arrival"])
-    return rows.withColumn("_batch", arrival_batch(F.col("_arrival"))).drop("_arrival")
-
-
-def silver_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with ``_batch``: the arrival minute that is their micro-batch in the stream.
+def silver_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows with the minute they arrived in.
 
     They are stored once, since the watermark and the rows it applies to both come from them.
     """
-    path = f"{new_run_dir(spark, 'silver-batches')}/rows"
-    write_snapshot(_batched(spread(bronze_with_arrival(spark, folder))), path)
+    path = f"{new_run_dir(spark, 'silver-arrivals')}/rows"
+    rows = refine(spread(bronze_with_arrival(spark, folder)), keep=["_arrival"])
+    write_snapshot(rows.withColumn(MINUTE, F.date_trunc("minute", "_arrival")).drop("_arrival"), path)
     return read_table(spark, path)
+
+
+def arrivals_until(spark: SparkSession, folder: str, ends: list[str | None], bronze: str) -> Iterator[None]:
+    """Add the events to the Bronze table ``bronze`` in order of arrival, one part after the other.
+
+    A part reaches up to its end (exclusive); the end None stands for all that is left.  Events without
+    a time of arrival come first.  The caller processes each part before the next one lands.
+    """
+    rows = spread(bronze_with_arrival(spark, folder).withColumnRenamed("_arrival", "arrived_at"))
+    since = F.lit(True)
+    for end in ends:
+        earlier = F.lit(True) if end is None else F.coalesce(F.col("arrived_at") < F.to_timestamp(F.lit(end)), F.lit(True))
+        rows.where(since & earlier).write.mode("append").parquet(bronze)
+        since = ~earlier
+        yield

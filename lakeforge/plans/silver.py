@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions import telemetry as tel
-from lakeforge.operators import quality, replay
+from lakeforge.operators import lateness, quality
 from lakeforge.plans import inputs as inp
 from lakeforge.schemas import BRONZE_SCHEMA, TELEMETRY_COLUMNS, TELEMETRY_FIELDS
 from lakeforge.session import new_run_dir, table_path
 from lakeforge.sources import tables, topic
 from lakeforge.sources.tables import spread
+from lakeforge.streaming import arrivals
 from lakeforge.streaming.bronze import run_bronze
 from lakeforge.streaming.silver import run_silver
 
@@ -51,35 +52,53 @@ def silver_refine(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_evolved(spark, silver_path).select(*TELEMETRY_COLUMNS)
 
 
+def first_readings_table(spark: SparkSession, folder: str, run_dir: str, *runs: list[str | None]) -> DataFrame:
+    """The Silver table of first readings, built by a stream in one run or several on the same checkpoint.
+
+    Each run takes the events in parts that end at the given times of arrival, each part as one micro-batch.
+    """
+    bronze, silver = f"{run_dir}/bronze", f"{run_dir}/silver"
+    landed = inp.arrivals_until(spark, folder, [end for ends in runs for end in ends], bronze)
+    for ends in runs:
+        write = arrivals.store_first_readings(silver, f"{run_dir}/progress")
+        for _ in ends:
+            next(landed)
+            arrivals.run_arrivals(spark, bronze, f"{run_dir}/_checkpoints/silver", write)
+    return tables.read_table(spark, silver)
+
+
 def silver_refine_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The de-duplicated Silver stream's rows for minute micro-batches of arrival."""
-    return replay.dedupe_replay(inp.silver_batches(spark, folder))
+    """The first reading per vehicle and event time, stored by a stream that drops late ones."""
+    return first_readings_table(spark, folder, new_run_dir(spark, "silver-dedup"), [RESTART_AT, None]).select(*TELEMETRY_COLUMNS)
 
 
 def silver_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """The de-duplicated Silver table built in two runs with a stop at ``RESTART_AT``.
+    """The same table built by two runs of the stream with a stop at ``RESTART_AT``; it equals that of one run."""
+    runs = [["2026-03-08 00:00:00", RESTART_AT], [None]]
+    return first_readings_table(spark, folder, new_run_dir(spark, "silver-restart"), *runs).select(*TELEMETRY_COLUMNS)
 
-    Run 1 writes the pairs it keeps; run 2 starts from that state (the pairs
-    already written and the watermark reached) and appends the rest, so the
-    table equals one uninterrupted run.
+
+def restore_late_readings(silver: DataFrame, path: str) -> DataFrame:
+    """Add the readings that the table of first readings at ``path`` lacks, and read it back with what is ``restored``.
+
+    ``silver`` holds all readings with their arrival minute; what the table lacks of them came too late
+    for the stream.  Running this again adds nothing.
     """
-    run_dir = new_run_dir(spark, "silver-restart")
-    out = f"{run_dir}/silver_dedup"
-    marked = replay.with_watermark(inp.silver_batches(spark, folder))
-    cut = F.to_timestamp(F.lit(RESTART_AT))
-    tables.write_snapshot(replay.dedupe_marked(marked.where(F.col("_batch") < cut)), out)
-    state = tables.read_table(spark, out).select(F.col("vehicle_id").alias("_v"), F.col("timestamp").alias("_t")).distinct()
-    later = marked.where(F.col("_batch") >= cut)
-    later = later.join(
-        state, F.col("vehicle_id").eqNullSafe(F.col("_v")) & F.col("timestamp").eqNullSafe(F.col("_t")), "left_anti"
-    )
-    replay.dedupe_marked(later).write.mode("append").parquet(out)
-    return tables.read_table(spark, out).select(*TELEMETRY_COLUMNS)
+    found = lateness.first_readings(silver).withColumns({"event_date": F.to_date("timestamp"), "restored": F.lit(True)})
+    tables.append_missing(found, path, ["vehicle_id", "timestamp"], partition_by=["event_date"])
+    return tables.read_evolved(silver.sparkSession, path).select(*TELEMETRY_COLUMNS, F.coalesce("restored", F.lit(False)).alias("restored"))
+
+
+def silver_late_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of first readings after the late readings that the stream dropped are restored."""
+    run_dir = new_run_dir(spark, "silver-backfill")
+    first_readings_table(spark, folder, run_dir, [None])
+    return restore_late_readings(inp.silver_arrivals(spark, folder), f"{run_dir}/silver")
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings the de-duplicated Silver stream discards as late, with batch watermark and lateness."""
-    return replay.late_rows(inp.silver_batches(spark, folder))
+    """Readings the de-duplicated Silver stream discards as late, with their minute's watermark and lateness."""
+    return lateness.late_rows(inp.silver_arrivals(spark, folder))
 
 
 def malformed_payload_report(spark: SparkSession, folder: str) -> DataFrame:

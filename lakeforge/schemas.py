@@ -73,6 +73,8 @@ MANUAL_EVENT_SCHEMA = T.StructType(
 )
 
 BRONZE_SCHEMA = T.StructType([T.StructField("raw_json", T.StringType(), True)])
+# Bronze rows that keep their time of arrival.
+ARRIVAL_SCHEMA = "raw_json string, arrived_at timestamp"
 
 # Type-2 driver dimension columns, in order.
 DRIVER_DIM_COLUMNS = [

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +45,28 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_missing(rows: DataFrame, path: str, keys: list[str], among: Column | None = None, partition_by: list[str] | None = None) -> None:
+    """Append the rows whose key the table does not hold yet, so that an append can be repeated safely.
+
+    NULL equals NULL.  ``among`` says which stored rows can hold such keys, so that the others are not read.
+    ``rows`` must hold each key once.
+    """
+    stored = read_or_empty(rows.sparkSession, path, rows.schema)
+    stored = (stored if among is None else stored.where(among)).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
+    rows.join(stored, same, "left_anti").write.mode("append").partitionBy(*partition_by or []).parquet(path)
+
+
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table whose later appends added columns; older rows read NULL there."""
     return spark.read.option("mergeSchema", "true").parquet(path)

@@ -1,4 +1,4 @@
-"""Streaming aggregates over Silver: windowed station power, latest vehicle state, sessions."""
+"""Streaming aggregates over Silver: latest vehicle state and charging sessions."""
 
 from __future__ import annotations
 
@@ -8,24 +8,6 @@ from pyspark.sql import functions as F
 from lakeforge.streaming.silver import DEFAULT_DELAY, charging_only
 
 
-def station_power_windows(silver: DataFrame, width: str = "10 minutes", delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per station, charging power in tumbling event-time windows; append mode emits closed windows once."""
-    rows = charging_only(silver.withWatermark("timestamp", delay))
-    agg = rows.groupBy("station_id", F.window("timestamp", width).alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("power_kw").alias("avg_power_kw"),
-        F.max("power_kw").alias("max_power_kw"),
-    )
-    return agg.select(
-        "station_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "readings",
-        "avg_power_kw",
-        "max_power_kw",
-    )
-
-
 def vehicle_latest_state(silver: DataFrame) -> DataFrame:
     """Per vehicle, the latest reading's state and the row count; for update mode, no watermark.
 

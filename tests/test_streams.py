@@ -1,4 +1,4 @@
-"""Streaming jobs: restart without loss or repeats, and agreement with the batch replay."""
+"""Streaming jobs: restart without loss or repeats, whatever the batches are."""
 
 from __future__ import annotations
 
@@ -9,17 +9,16 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
-from lakeforge.functions.telemetry import refine
-from lakeforge.operators import analytics, replay
+from lakeforge.plans import inputs, silver
 from lakeforge.schemas import BRONZE_SCHEMA
 from lakeforge.session import new_run_dir
-from lakeforge.sources import tables, topic
-from lakeforge.streaming import aggregates
+from lakeforge.sources import topic
+from lakeforge.streaming import arrivals
 from lakeforge.streaming.bronze import run_bronze
-from lakeforge.streaming.runner import start
-from lakeforge.streaming.silver import run_silver, silver_stream
+from lakeforge.streaming.silver import run_silver
 
 
 def _write_batches(folder, batches, schema):
@@ -82,59 +81,47 @@ def test_late_rows_after_a_restart(spark):
     assert after - first == {dt.datetime(2026, 3, 1, 10, 20, 1)}
 
 
-def _day_batches(spark, folder, max_days=None):
-    """The Bronze rows of a folder grouped into one batch per arrival day."""
-    feed = pq.read_table(f"{folder}/telemetry_feed.parquet", columns=["value", "timestamp"]).to_pylist()
-    manual = pq.read_table(f"{folder}/telemetry_manual.parquet").to_pylist()
-    rows = [(r["timestamp"], r["value"].decode()) for r in feed] + [(r["added_at"], r["raw_json"]) for r in manual]
-    by_day = collections.defaultdict(list)
-    for arrival, text in rows:
-        by_day[arrival.date()].append({"raw_json": text})
-    days = sorted(by_day)[:max_days]
-    return days, [by_day[d] for d in days]
-
-
-def _replay_rows(spark, days, batches):
-    data = [(t["raw_json"], dt.datetime.combine(d, dt.time())) for d, b in zip(days, batches) for t in b]
-    df = spark.createDataFrame(data, "raw_json string, _batch timestamp")
-    return refine(df, keep=["_batch"])
-
-
-def test_dedupe_stream_equals_replay_for_the_same_batches(spark, small):
-    """The stream drops late rows by the previous batch's watermark, which the replay models with lag=1."""
-    days, batches = _day_batches(spark, small)
-    run = new_run_dir(spark, "test-dedupe")
-    _write_batches(f"{run}/bronze", batches, RAW)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{run}/bronze")
-    run_silver(bronze, f"{run}/silver", f"{run}/chk", dedupe=True)
-    streamed = collections.Counter((r["vehicle_id"], r["timestamp"]) for r in spark.read.parquet(f"{run}/silver").collect())
-    replayed = replay.dedupe_replay(_replay_rows(spark, days, batches), lag=1)
-    expected = collections.Counter((r["vehicle_id"], r["timestamp"]) for r in replayed.collect())
-    assert streamed == expected
-    assert max(streamed.values()) == 1
-
-
-def test_window_stream_equals_replay_for_the_same_batches(spark, small):
-    days, batches = _day_batches(spark, small)
-    run = new_run_dir(spark, "test-windows")
-    _write_batches(f"{run}/bronze", batches, RAW)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{run}/bronze")
-    start(aggregates.station_power_windows(silver_stream(bronze)), f"{run}/windows", f"{run}/chk")
-    streamed = sorted(map(tuple, spark.read.parquet(f"{run}/windows").collect()), key=str)
-    replayed = replay.window_replay(_replay_rows(spark, days, batches), F.col("is_charging"), "station_id", "power_kw", lag=1)
-    assert streamed == sorted(map(tuple, replayed.collect()), key=str)
-    assert streamed
-
-
-def test_latest_state_stream_equals_batch(spark, small):
-    days, batches = _day_batches(spark, small)
-    run = new_run_dir(spark, "test-state")
-    _write_batches(f"{run}/bronze", batches, RAW)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", "3").parquet(f"{run}/bronze")
-    state = aggregates.vehicle_latest_state(silver_stream(bronze))
-    start(state, None, f"{run}/chk", mode="update", foreach_batch=aggregates.upsert_latest(f"{run}/updates"))
-    updates = tables.read_table(spark, f"{run}/updates")
-    assert updates.select("_batch_id").distinct().count() > 1
-    got = sorted(map(tuple, aggregates.latest_updates(updates, "vehicle_id").collect()), key=str)
-    batch = analytics.latest_vehicle_state(_replay_rows(spark, days, batches).drop("_batch"))
-    assert got == sorted(map(tuple, batch.collect()), key=str)
+def _pairs(df):
+    return collections.Counter((r["vehicle_id"], r["timestamp"]) for r in df.select("vehicle_id", "timestamp").collect())
+
+
+def test_first_readings_do_not_depend_on_the_batches(spark, small):
+    whole = _pairs(silver.first_readings_table(spark, small, new_run_dir(spark, "test-dedup"), [None]))
+    weekly = [f"2026-03-{day:02} 00:00:00" for day in (2, 9, 9, 16, 23)]
+    assert max(whole.values()) == 1
+    assert whole == _pairs(silver.first_readings_table(spark, small, new_run_dir(spark, "test-dedup"), weekly, [None]))
+
+
+def test_a_batch_that_fails_at_any_point_is_stored_once(spark, small, monkeypatch):
+    """The second batch fails after each of its writes in turn, and is repeated from the same checkpoint."""
+    parts = ["2026-03-12 00:00:00", "2026-03-20 00:00:00", None]
+    whole = _pairs(silver.first_readings_table(spark, small, new_run_dir(spark, "test-fail"), parts))
+    run = new_run_dir(spark, "test-fail")
+    write = arrivals.store_first_readings(f"{run}/silver", f"{run}/progress")
+
+    def failing(name):
+        original = getattr(arrivals, name)
+
+        def step(*args, **settings):
+            original(*args, **settings)
+            raise RuntimeError("made-up failure")
+
+        return step
+
+    for i, _ in enumerate(inputs.arrivals_until(spark, small, parts, f"{run}/bronze")):
+        for name in ("append_missing", "note_latest") if i == 1 else ():
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(arrivals, name, failing(name))
+                arrivals.run_arrivals(spark, f"{run}/bronze", f"{run}/chk", write)
+        arrivals.run_arrivals(spark, f"{run}/bronze", f"{run}/chk", write)
+    assert _pairs(spark.read.parquet(f"{run}/silver")) == whole
+
+
+def test_late_readings_are_restored_once(spark, small):
+    run = new_run_dir(spark, "test-backfill")
+    before = silver.first_readings_table(spark, small, run, [None]).count()
+    readings = inputs.silver_arrivals(spark, small)
+    first = silver.restore_late_readings(readings, f"{run}/silver")
+    added = first.where("restored").count()
+    assert added > 0 and first.count() == before + added == readings.select("vehicle_id", "timestamp").distinct().count()
+    assert silver.restore_late_readings(readings, f"{run}/silver").count() == before + added
