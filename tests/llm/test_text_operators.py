@@ -193,7 +193,7 @@ def test_personal_data_places(docs, nothing):
 
 
 def test_terms_that_only_stand_beside_an_address_are_found(spark):
-    rows = [(i, f"{prose(i, 12)} write to zorro at hidden@mail.example or {prose(i + 50, 12)}") for i in range(6)]
+    rows = [(i, f"{prose(i, 12)}. Write to zorro at hidden@mail.example. {prose(i + 50, 12)}") for i in range(6)]
     rows += [(i, f"{prose(i, 20)} write to or at") for i in range(10, 60)]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     told = {rows[r.doc_id][1][t.start : t.end] for r in found if r.doc_id < 6 for t in r.terms}
@@ -202,6 +202,30 @@ def test_terms_that_only_stand_beside_an_address_are_found(spark):
     assert out.select(personal_data.sanitised(F.col("text"), F.col("s"))).first()[0] == "call [email] now"
 
 
+def test_terms_beside_entities_seen_once_or_twice(spark):
+    """Names, numbers and addresses made up for the test; 'phone' and 'card' stand beside all of them."""
+    rows = [(i, f"{prose(i, 30)}. The phone of nick{i}name is +1 555 010 {1000 + i}. {prose(i + 500, 9)}") for i in range(60)]
+    rows += [(100 + i, f"Write to pair{i // 2}name at box{i // 2}@mail.example today.") for i in range(40)]
+    rows += [(200 + i, f"The phone is today what nobody and nick{i}names write.") for i in range(60)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    text = dict(rows)
+    told = {r.doc_id: {text[r.doc_id][t.start : t.end] for t in r.terms} for r in found}
+    assert all(told[i] == {f"nick{i}name"} for i in range(60)) and all(told[100 + i] == {f"pair{i // 2}name"} for i in range(40))
+    assert not any(told[i] for i in range(200, 260))
+
+
+def test_personal_data_in_long_texts_matches_plain_search(spark):
+    """Thousands of made-up addresses in one text, and columns with clashing names."""
+    import re
+
+    text = " ".join(f"é{i} user{i}@host{i % 7}.example 10.0.{i % 300}.1" for i in range(3000))
+    docs = spark.createDataFrame([(1, text, "a", "b", "c")], "doc_id long, text string, terms string, entities string, _doc string")
+    got = [(e.kind, e.start, e.end) for e in personal_data.personal_data(docs).first().entities]
+    emails = [("email", m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ips = [("ip", m.start(), m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if max(map(int, m[0].split("."))) <= 255]
+    assert got == emails + ips
+
+
 def test_maximal_segments_match_recursive_search():
     import numpy as np
 
