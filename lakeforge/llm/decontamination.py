@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import keyed, lower_ascii, small_side, text_or_empty, written
+from lakeforge.llm.common import as_rows, keyed, lower_ascii, same_document, small_side, text_or_empty, written
 
 WINDOW_WORDS = 10
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -101,6 +101,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    hits = written(benchmark_hits(docs, benchmark, window).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")), "hits")
-    same_doc = docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_key"))
-    return docs.join(small_side(hits), same_doc, "left_anti")
+    rows, hits = as_rows(docs), small_side(written(benchmark_hits(docs, benchmark, window).select("doc_id", "text_key"), "hits"))
+    return rows.join(hits, same_document(rows, hits), "left_anti").select("row.*")

@@ -35,7 +35,7 @@ MISSED = 1 / 20_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 TRIES = 1024
 
-SKETCHES = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCHES = "doc_id string, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -169,22 +169,25 @@ def pairs_by_rarest(sets: DataFrame, percent: int) -> DataFrame:
     they have in common, so what each holds from there on bounds their overlap,
     and pairs that cannot reach the threshold are never made.  The bound is
     strictest for the smaller set, which therefore leads.  In each shingle's
-    list the component with most sets is not joined with itself.
+    list the component with most sets is not joined with itself.  A pair is made at the
+    first of several shingles in a row that both sets hold, not at each.
     """
     listed = sets.select("node", "component", (F.octet_length("set") / 8).cast("long").alias("size"), F.explode(F.pandas_udf(as_numbers, "array<long>")("set")).alias("shingle"))
     several = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     several = small_side(written(several.select("shingle", "n"), "common-shingles"))
     held = listed.join(several, "shingle").groupBy("node", "component", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-    placed = held.select("node", "component", "size", F.size("common").alias("n_common"), F.posexplode("common").alias("at", "key"))
-    placed = placed.select("node", "component", "size", F.col("key.shingle").alias("shingle"), (F.col("n_common") - F.col("at")).alias("rest"))
+    in_row = F.transform("common", lambda x, i: F.struct(x["shingle"].alias("shingle"), F.get("common", i - 1)["shingle"].alias("previous")))
+    placed = held.select("node", "component", "size", F.size("common").alias("n_common"), F.posexplode(in_row).alias("at", "key"))
+    placed = placed.select("node", "component", "size", F.col("key.shingle").alias("shingle"), F.col("key.previous").alias("previous"), (F.col("n_common") - F.col("at")).alias("rest"))
     placed = written(placed.where(100 * F.col("rest") >= percent * F.col("size")), "rarest-shingles")
     main = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
     main = small_side(written(main.where("parts > 1").drop("parts"), "main-components"))
     placed = written(placed.join(main, "shingle").withColumn("in_main", F.col("component") == F.col("main")).drop("main"), "rarest-shingles")
     leading = placed.where((100 + percent) * F.col("rest") >= 2 * percent * F.col("size"))
-    other = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest", "in_main")])
+    other = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest", "previous", "in_main")])
     reach = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))
-    fits = (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_size")) & reach
+    begins = ~F.coalesce(F.col("previous") == F.col("other_previous"), F.lit(False))
+    fits = (F.col("component") != F.col("other_component")) & (F.col("size") <= F.col("other_size")) & reach & begins
     met = lambda x, y: x.join(y.withColumnRenamed("shingle", "_shingle"), (F.col("shingle") == F.col("_shingle")) & fits).select("node", "other_node")
     found = met(leading.where("not in_main"), other).union(met(leading.where("in_main"), other.where("not other_in_main")))
     return found.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
@@ -233,7 +236,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows fall in one group, and other columns are ignored.
     """
     texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    sketches = written(texts.mapInPandas(sketcher(bands_for(percent)), SKETCHES), "sketches")
+    by_name = texts.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas would round large ids beside null ones
+    sketches = written(by_name.mapInPandas(sketcher(bands_for(percent)), SKETCHES).withColumn("doc_id", F.col("doc_id").cast("long")), "sketches")
     sets = ["set_a", "set_b", "n_shingles"]
     classes = written(
         sketches.where("n_shingles > 0")

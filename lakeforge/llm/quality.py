@@ -71,10 +71,10 @@ def judged(docs: DataFrame, max_lost_percent: int = 50) -> DataFrame:
     each row is judged by itself, so repeated rows get equal verdicts.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "cleaned", "kept"]
-    own = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in names]
     text = text_or_empty(F.col("text"))
     read = docs.select(
-        *own,
+        F.struct("*").alias("row"),
         word_list(text).alias("_words"),
         F.length(F.regexp_replace(text, GAP, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -87,7 +87,7 @@ def judged(docs: DataFrame, max_lost_percent: int = 50) -> DataFrame:
     codes = F.transform("_windows", lambda h, i: F.shiftleft(h, POSITION_BITS).bitwiseOR(i.cast("long")))
     repeats = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), repeated_window_words(F.col("_words"), codes)).otherwise(0)
     good = windows.select(
-        *own,
+        "row",
         F.size("_words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -98,8 +98,5 @@ def judged(docs: DataFrame, max_lost_percent: int = 50) -> DataFrame:
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     lost = F.col("_chars") - F.length("cleaned")
-    return (
-        good.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (100 * lost <= max_lost_percent * F.col("_chars")))
-        .drop("_chars")
-    )
+    kept = ~F.col("base_failed") & (100 * lost <= max_lost_percent * F.col("_chars"))
+    return good.withColumn("base_failed", failed).withColumn("kept", kept).select(*own, *names)

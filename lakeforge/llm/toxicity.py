@@ -123,8 +123,9 @@ def passages(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = [find_passages(t or "", tokens, decay, cut) for t in batch["text"]]
             yield batch[["doc_id", "text_key"]].assign(evidence=[e for e, _ in found], passages=[p for _, p in found])
 
-    texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    return texts.mapInPandas(scan, "doc_id long, text_key long, evidence double, passages array<struct<start:int,end:int,evidence:double>>")
+    texts = keyed(docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string")))  # pandas would round large ids beside null ones
+    found = texts.mapInPandas(scan, "doc_id string, text_key long, evidence double, passages array<struct<start:int,end:int,evidence:double>>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
@@ -152,11 +153,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = FIT_TEXTS) -> Toxic
 
     At most ``max_texts`` labelled documents are used, drawn by a hash of their
     id, which bounds the model and what reaches the driver.  Equal texts count
-    once.  Terms are learned from two thirds; the rest sets the cut.  Without labels of both kinds nothing is called toxic.
+    once, as toxic if one of them is.  Terms are learned from two thirds; the rest sets the cut.  Without labels of both kinds nothing is called toxic.
     """
     marked = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
-    texts = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null").dropDuplicates(["text"]), "labelled-texts").repartition(
+    texts = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null").groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled-texts").repartition(
         docs.sparkSession.sparkContext.defaultParallelism
     )
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
