@@ -48,14 +48,16 @@ def n_words(line: Column) -> Column:
 
 def fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """(doc_id, text_key, key, at) of the window minima over pairs of lines, of pairs that fill most of a passage, and of lines of ``min_words`` words or more."""
-    read = texts.select("doc_id", "text_key", F.transform(text_lines(F.col("text")), plain).alias("_lines"))
+    read = texts.where(F.octet_length("text") >= 2 * min_words - 1)
+    read = read.select("doc_id", "text_key", F.transform(text_lines(F.col("text")), plain).alias("_lines"))
     long = F.transform("_lines", lambda x, i: F.when(F.octet_length(x) >= 2 * min_words - 1, F.when(n_words(x) >= min_words, F.struct(F.xxhash64(x, F.lit(min_words)).alias("key"), i.alias("at")))))
     read = read.select("doc_id", "text_key", F.array_compact(long).alias("_long"), F.transform("_lines", lambda x: F.xxhash64(x)).alias("_hashes"), F.transform("_lines", lambda x: F.octet_length(x)).alias("_sizes"))
     pairs = F.transform("_hashes", lambda h, i: F.struct(F.xxhash64(h, F.get("_hashes", i + 1)).alias("key"), i.alias("at")))
     read = read.where("size(_hashes) > 1 or size(_long) > 0").select("doc_id", "text_key", "_long", "_sizes", F.slice(pairs, 1, F.size("_hashes") - 1).alias("_pairs"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_pairs") - window + 1, F.lit(1)))
+    full = F.slice("_pairs", 1, F.greatest(F.size("_pairs") - window + 1, F.lit(1)))
+    least = lambda x, i: F.least(x, *[F.get("_pairs", i + k) for k in range(1, window)]) if window > 1 else x
     wide = lambda x: F.get("_sizes", x["at"]) + F.get("_sizes", x["at"] + 1) >= WIDE_PAIR * min_words
-    read = read.select("doc_id", "text_key", "_sizes", F.concat("_long", F.filter("_pairs", wide)).alias("_long"), F.transform(starts, lambda i: F.array_min(F.slice("_pairs", i, window))).alias("_least"))
+    read = read.select("doc_id", "text_key", "_sizes", F.concat("_long", F.filter("_pairs", wide)).alias("_long"), F.transform(full, least).alias("_least"))
     chosen = F.filter("_least", lambda x, i: x.isNotNull() & ~F.coalesce(F.get("_least", i - 1)["at"] == x["at"], F.lit(False)) & ~wide(x))
     return read.select("doc_id", "text_key", F.inline(F.concat(chosen, "_long")))
 
@@ -139,11 +141,12 @@ def remaining(lines: Column, runs: Column) -> Column:
 
 def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, text_key) of the texts of ``min_words`` words or more that stand as a whole in a document before."""
-    long = texts.where(F.octet_length("text") >= 2 * min_words - 1).select("doc_id", "text_key", (F.size(F.split("text", r"\s+")) >= min_words).alias("long"))
-    copied = long.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count_if(F.col("doc_id").isNull()).alias("none"), F.count(F.lit(1)).alias("n"), F.first("long").alias("long"))
-    copied = small_side(written(copied.where("n > 1 and long").drop("n", "long"), "copied-texts"))
+    long = texts.where(F.octet_length("text") >= 2 * min_words - 1)
+    copied = long.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count_if(F.col("doc_id").isNull()).alias("none"), F.count(F.lit(1)).alias("n"))
+    copied = small_side(written(copied.where("n > 1").drop("n"), "copied-texts"))
     later = F.when(F.col("none") > 0, F.col("doc_id").isNotNull()).otherwise(F.col("doc_id") > F.col("first"))
-    return written(texts.select("doc_id", "text_key").join(copied, "text_key").where(later).select("doc_id", "text_key").distinct(), "later-copies")
+    enough = F.size(F.array_remove(F.split(F.translate("text", "\t\r\n", "   "), " "), "")) >= min_words
+    return written(long.join(copied, "text_key").where(later).where(enough).select("doc_id", "text_key").distinct(), "later-copies")
 
 
 def line_matches(texts: DataFrame, min_words: int, window: int) -> DataFrame:
