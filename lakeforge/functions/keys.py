@@ -16,14 +16,13 @@ def change_hash(*columns: Column | str, sep: str = "||") -> Column:
     return F.sha2(F.concat_ws(sep, *parts), 256)
 
 
-def version_key(*columns: Column | str) -> Column:
-    """A 60-bit surrogate key from the first 15 hex digits of a SHA-256 over the columns.
+def next_keys(last: Column) -> Column:
+    """64-bit keys above ``last`` (NULL: from 1), distinct in one written table.
 
-    Every value carries a first letter that tells NULL from text.
+    Each task numbers its own rows, so no step sees them all.  The keys have gaps: a load of a
+    thousand tasks uses up about a millionth of their range.
     """
-    texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
-    parts = [F.coalesce(F.concat(F.lit("="), t), F.lit("-")) for t in texts]
-    return F.conv(F.substring(F.sha2(F.concat_ws("\u0001", *parts), 256), 1, 15), 16, 10).cast("bigint")
+    return F.coalesce(last, F.lit(0)).cast("bigint") + 1 + F.monotonically_increasing_id()
 
 
 def time_key(ts: Column | str) -> Column:

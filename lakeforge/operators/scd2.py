@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.functions.keys import change_hash, instant, version_key
+from lakeforge.functions.keys import change_hash, instant, next_keys
 from lakeforge.operators.dedupe import dedupe_by_key
 from lakeforge.schemas import DRIVER_DIM_COLUMNS
 
@@ -69,14 +69,19 @@ def new_or_changed(dim: DataFrame, incoming: DataFrame, key: str = KEY) -> DataF
     return per_member.where(~F.col("_same")).select(key, TRACKED, "_hash", (F.col("_versions") == 0).alias("is_new"))
 
 
-def _open_versions(members: DataFrame, as_of: str | datetime) -> DataFrame:
+def last_key(dim: DataFrame) -> Column:
+    """The greatest surrogate key of a dimension."""
+    return dim.agg(F.max("surrogate_key")).scalar()
+
+
+def _open_versions(members: DataFrame, as_of: str | datetime, last: Column) -> DataFrame:
     start = instant(as_of)
     return members.select(
         KEY,
         TRACKED,
         start.alias("effective_from"),
         "_hash",
-        version_key(F.col(KEY), start, F.col("_hash")).alias("surrogate_key"),
+        next_keys(last).alias("surrogate_key"),
         F.lit(None).cast("timestamp").alias("effective_to"),
         F.lit(True).alias("is_current"),
     )
@@ -84,7 +89,7 @@ def _open_versions(members: DataFrame, as_of: str | datetime) -> DataFrame:
 
 def scd2_init(incoming: DataFrame, as_of: str | datetime) -> DataFrame:
     """First load into an empty dimension: every member current and open-ended from as_of."""
-    return _open_versions(incoming, as_of)
+    return _open_versions(incoming, as_of, F.lit(0))
 
 
 def scd2_expire(dim: DataFrame, incoming: DataFrame, as_of: str | datetime) -> DataFrame:
@@ -110,7 +115,7 @@ def scd2_apply(dim: DataFrame, incoming: DataFrame, as_of: str | datetime) -> Da
     Absent members stay as they are; closed versions are never reopened.
     """
     expired = scd2_expire(dim, incoming, as_of)
-    added = _open_versions(new_or_changed(dim, incoming).drop("is_new"), as_of)
+    added = _open_versions(new_or_changed(dim, incoming).drop("is_new"), as_of, last_key(dim))
     return expired.unionByName(added)
 
 
@@ -151,7 +156,7 @@ def replay_closed_form(dim: DataFrame, members: DataFrame) -> DataFrame:
         TRACKED,
         as_of.alias("effective_from"),
         "_hash",
-        version_key(F.col(KEY), as_of, F.col("_hash")).alias("surrogate_key"),
+        next_keys(last_key(dim)).alias("surrogate_key"),
         F.to_timestamp(F.date_add("_next", 1)).alias("effective_to"),
         F.col("_next").isNull().alias("is_current"),
     )
@@ -178,6 +183,25 @@ def replay_closed_form(dim: DataFrame, members: DataFrame) -> DataFrame:
     return kept.unionByName(added).select(*DRIVER_DIM_COLUMNS)
 
 
+def repaired(dim: DataFrame) -> DataFrame:
+    """The history with one current version per driver and periods without gap or overlap.
+
+    Of versions that start at the same time one stays (current before closed, then the greatest name).
+    Neighbouring versions of equal name become one, each version ends where the next starts,
+    and the last is current, as loads never delete drivers.  Keys are numbered anew.
+    """
+    once = dedupe_by_key(dim.select(KEY, "effective_from", "is_current", TRACKED), [KEY, "effective_from"], ["is_current", TRACKED])
+    per_driver = Window.partitionBy(KEY).orderBy("effective_from")
+    versions = once.withColumn("_hash", change_hash(TRACKED)).withColumn("_before", F.lag("_hash").over(per_driver))
+    begun = versions.where(F.col("_before").isNull() | (F.col("_before") != F.col("_hash")))
+    following = F.lead(F.struct("effective_from")).over(per_driver)
+    begun = begun.withColumn("_next", following)
+    return begun.select(
+        KEY, TRACKED, "effective_from", "_hash", next_keys(F.lit(0)).alias("surrogate_key"),
+        F.col("_next.effective_from").alias("effective_to"), F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def version_histories(dim: DataFrame) -> DataFrame:
     """One row per driver with all its versions as a sorted array (for as-of lookups)."""
     v = F.struct("effective_from", TRACKED, "effective_to")

@@ -96,3 +96,17 @@ def fact_readings(silver: DataFrame, current_keys: DataFrame, as_of: str | datet
         {"time_sk": F.unix_micros(F.col("timestamp")), "fact_id": F.monotonically_increasing_id()}
     )
     return out.select(*FACT_COLUMNS)
+
+
+def served_readings(vehicles: DataFrame, stations: DataFrame, drivers: DataFrame, times: DataFrame, facts: DataFrame) -> DataFrame:
+    """Facts of the served star schema with the attributes their keys lead to; a NULL key leads to NULLs."""
+    named = (
+        facts.join(vehicles.select("vehicle_id", "make", "model"), "vehicle_id", "left")
+        .join(stations.select("station_id", "station_name"), "station_id", "left")
+        .join(drivers.select(F.col("surrogate_key").alias("driver_sk"), "driver_name", F.col("effective_from").alias("driver_since")), "driver_sk", "left")
+        .join(times.select(F.col("surrogate_key").alias("time_sk"), "day_of_week"), "time_sk", "left")
+    )
+    return named.select(
+        "vehicle_id", "make", "model", "station_id", "station_name", "driver_name", "driver_since", "timestamp", "day_of_week",
+        "soc", "power_kw", "is_charging", "event_ingestion_time",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions import json_kinds as J
+from lakeforge.functions.json_values import json_values
 from lakeforge.operators.sequences import last_marker, with_previous
 
 KEY = "code"
@@ -151,15 +152,10 @@ def request_outcomes(store: DataFrame, requests: DataFrame) -> DataFrame:
     return keyed.select(*cols).unionByName(unkeyed.select(*cols))
 
 
-def canonical_json(doc: Column) -> Column:
-    """A canonical text of a JSON document (sorted keys, no white space); the text itself if invalid."""
-    return F.coalesce(F.to_json(J.parse(doc)), doc)
-
-
 def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Codes whose item was added, removed or changed (docs compared as JSON)."""
-    b = before.select(KEY, canonical_json(F.col("doc")).alias("_b"))
-    a = after.select(KEY, canonical_json(F.col("doc")).alias("_a"))
+    """Codes whose item was added, removed or changed (docs compared as JSON, numbers by value)."""
+    b = before.select(KEY, json_values("doc")["value"].alias("_b"))
+    a = after.select(KEY, json_values("doc")["value"].alias("_a"))
     j = b.join(a, KEY, "full_outer")
     change = (
         F.when(F.col("_b").isNull(), F.lit("added"))
@@ -167,3 +163,22 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("_a") != F.col("_b"), F.lit("changed"))
     )
     return j.select(KEY, change.alias("change")).where(F.col("change").isNotNull())
+
+
+def drift(store: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How the store differs from the items wanted in it: (code, status, attributes), one row per code.
+
+    ``status`` is missing, unlisted (only the store has it), current or outdated; ``attributes`` counts
+    the top-level attributes to add, remove or change, compared by JSON value.
+    """
+    read = lambda df, side: df.select(KEY, F.lit(True).alias(f"_in_{side}"), json_values("doc").alias(f"_{side}"))
+    both = read(store, "store").join(read(wanted, "wanted"), KEY, "full_outer")
+    none = F.create_map().cast("map<string,string>")
+    has, needs = (F.coalesce(F.col(f"_{side}.attributes"), none) for side in ("store", "wanted"))
+    equal = F.size(F.filter(F.map_keys(needs), lambda k: F.coalesce(F.try_element_at(has, k) == F.try_element_at(needs, k), F.lit(False))))
+    differing = F.size(F.array_union(F.map_keys(has), F.map_keys(needs))) - equal
+    status = (
+        F.when(F.col("_in_store").isNull(), "missing").when(F.col("_in_wanted").isNull(), "unlisted")
+        .when(F.col("_store.value") == F.col("_wanted.value"), "current").otherwise("outdated")
+    )
+    return both.select(KEY, status.alias("status"), F.when(status == "unlisted", 0).otherwise(differing).cast("long").alias("attributes"))

@@ -10,7 +10,7 @@ from lakeforge.operators import forms, search, store
 from lakeforge.plans import inputs as inp
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables
-from lakeforge.sources.documents import export_matches
+from lakeforge.sources.documents import export_matches, scan_documents, write_dump
 
 SEARCH_TERM = "F_10016.pdf"
 BATCH_TERMS = ["F_10016.pdf", "F_10040.pdf", "list=PL1", "café", "REPLACED"]
@@ -133,6 +133,21 @@ def form_sync(spark: SparkSession, folder: str) -> DataFrame:
     return sync_store(spark, listing, _details(spark, folder), _store(spark, folder), out)
 
 
+def sync_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store items that a sync of the saved listing would add, change or leave, and those no longer listed."""
+    items = forms.sync_items(forms.attach_templates(forms.valid_forms(_listed(spark, folder)), _details(spark, folder)))
+    return store.drift(_store(spark, folder), items)
+
+
+def scan_document_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed documents of a raw text dump: the store's documents and the payloads of put requests, written and scanned."""
+    out = new_run_dir(spark, "dump")
+    write_dump(F.col("doc"), _store(spark, folder).where("doc is not null"), f"{out}/dump/store")
+    puts = _requests(spark, folder).where("action = 'put' and payload is not null")
+    write_dump(F.col("payload"), puts, f"{out}/dump/puts")
+    return scan_documents(spark, f"{out}/dump/*", f"{out}/quarantine")
+
+
 def forms_without_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Valid listed form ids with no saved detail response."""
     return forms.forms_without_detail(forms.valid_forms(_listed(spark, folder)), _details(spark, folder))

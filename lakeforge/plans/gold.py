@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from lakeforge.operators import analytics, scd2, serving, star
 from lakeforge.operators.quality import station_conflicts
 from lakeforge.plans import inputs as inp
-from lakeforge.schemas import DRIVER_DIM_COLUMNS
+from lakeforge.schemas import BRONZE_SCHEMA, DRIVER_DIM_COLUMNS
 from lakeforge.session import new_run_dir
 from lakeforge.sources import tables
+from lakeforge.streaming.silver import run_silver
 
 REPLAY_FIRST_DAY = "2026-03-01"
 REPLAY_LAST_DAY = "2026-03-30"
@@ -94,6 +95,12 @@ def dim_driver_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return next_driver_snapshot(spark, _driver_versions(spark, folder), inp.silver(spark, folder), f"{out}/dim_driver", inp.AS_OF)
 
 
+def driver_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored driver history repaired: one current version per driver, no gaps, no overlaps."""
+    out = new_run_dir(spark, "driver-repair")
+    return _written(spark, scd2.repaired(_driver_versions(spark, folder)), f"{out}/dim_driver")
+
+
 def driver_changed_members(spark: SparkSession, folder: str) -> DataFrame:
     """Current driver versions that the incremental load expires, with old and new names."""
     return scd2.changed_members(_driver_versions(spark, folder), scd2.incoming_members(inp.silver(spark, folder)))
@@ -249,3 +256,33 @@ def driver_name_history(spark: SparkSession, folder: str) -> DataFrame:
     silver = inp.written_silver(spark, folder)
     members = scd2.daily_members(silver, REPLAY_FIRST_DAY, REPLAY_LAST_DAY)
     return analytics.driver_name_history(silver, scd2.replay_closed_form(_driver_versions(spark, folder), members))
+
+
+#: The two runs of the lakehouse job: up to which time of arrival each takes events (None: all), and its load time.
+LAKEHOUSE_RUNS = {"2026-03-16 00:00:00": "2026-03-16 00:00:00", None: inp.AS_OF}
+
+
+def refresh_lakehouse(spark: SparkSession, run_dir: str, drivers: DataFrame, out: str, as_of: str, prefix: str = "lakehouse_") -> DataFrame:
+    """One run of the whole job: new Bronze rows into Silver, then the star schema from all of Silver, served by name.
+
+    ``drivers`` is the driver dimension so far, and the new one is returned.  All tables are replaced under their names.
+    """
+    bronze = tables.stream_table(spark, f"{run_dir}/bronze", BRONZE_SCHEMA)
+    run_silver(bronze, f"{run_dir}/silver", f"{run_dir}/_checkpoints/silver")
+    written = refresh_star(spark, tables.read_table(spark, f"{run_dir}/silver"), drivers, f"{out}/gold", as_of)
+    for name, df in written.items():
+        served = df.drop("_hash") if name == "dim_driver" else df
+        tables.replace_table(serving.serving_casts(served), f"{prefix}{SERVED_NAMES[name]}", f"{out}/{SERVED_NAMES[name]}")
+    return written["dim_driver"]
+
+
+def lakehouse_two_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The served facts with what their keys lead to, after two runs of the whole job from topic to served tables.
+
+    The second run takes the events that arrived since the first, carries the driver history on and replaces all other tables.
+    """
+    run_dir = new_run_dir(spark, "lakehouse")
+    drivers = spark.createDataFrame([], _driver_versions(spark, folder).schema)
+    for as_of, _ in zip(LAKEHOUSE_RUNS.values(), inp.arrivals_until(spark, folder, list(LAKEHOUSE_RUNS), f"{run_dir}/bronze")):
+        drivers = refresh_lakehouse(spark, run_dir, drivers, f"{run_dir}/{as_of[:10]}", as_of)
+    return star.served_readings(*[spark.table(f"lakehouse_{name}") for name in SERVED_NAMES.values()])

@@ -37,6 +37,16 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
+def replace_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the content of the table ``name``: write it to the new folder ``path``, then point the name there.
+
+    Readers of the name see the old content until the new one is complete, and keep it if the write fails.
+    """
+    write_snapshot(df, path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.table(name)
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Append a batch only if it has rows; returns whether anything was written."""
     if df.isEmpty():

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeforge.functions import json_kinds
-from lakeforge.functions.keys import version_key
 from lakeforge.functions.telemetry import parse_event_time, parse_events
 from lakeforge.plans import fleet, silver
 from lakeforge.sources.topic import append_raw
@@ -53,7 +52,7 @@ def test_only_whole_json_texts_parse(spark):
     assert [r[0] for r in df.coalesce(1).select(json_kinds.object_text(F.col("raw_json"))).collect()] == [True] * 3 + [False] * 6
 
 
-def test_times_and_keys_are_exact(spark):
-    df = spark.createDataFrame([("2026-03-01T00:00:00\n", None), ("2026-03-01T00:00:00", "\u0000")], "t string, k string").coalesce(1)
-    got = df.select(parse_event_time(F.col("t")).isNotNull(), version_key("k")).collect()
-    assert [r[0] for r in got] == [False, True] and got[0][1] != got[1][1]
+def test_times_are_exact(spark):
+    df = spark.createDataFrame([("2026-03-01T00:00:00\n",), ("2026-03-01T00:00:00",)], "t string").coalesce(1)
+    got = df.select(parse_event_time(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in got] == [False, True]

@@ -85,7 +85,10 @@ def test_daily_replay_equals_its_closed_form(spark, odd, small):
         out = new_run_dir(spark, "test-replay")
         iterative = gold.replay_driver_days(spark, versions, silver, out, "2026-03-01", "2026-03-30")
         closed = scd2.replay_closed_form(versions, scd2.daily_members(silver, "2026-03-01", "2026-03-30"))
-        assert sorted(map(tuple, iterative.collect()), key=str) == sorted(map(tuple, closed.collect()), key=str)
+        rows = lambda df: sorted(map(tuple, df.drop("surrogate_key").collect()), key=str)
+        assert rows(iterative) == rows(closed)
+        added = closed.join(versions.select("surrogate_key"), "surrogate_key", "left_anti").select("surrogate_key")
+        assert added.count() == added.distinct().count() == closed.count() - versions.count()
         old_keys = {r[0] for r in versions.select("surrogate_key").collect()}
         new_keys = [r[0] for r in iterative.join(versions.select("surrogate_key"), "surrogate_key", "left_anti").select("surrogate_key").collect()]
         assert len(new_keys) == len(set(new_keys)) and not (set(new_keys) & old_keys)
