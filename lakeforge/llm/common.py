@@ -10,6 +10,7 @@ from lakeforge.session import new_run_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BROADCAST_ROWS = 2_000_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_or_empty(text: Column) -> Column:
@@ -47,11 +48,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the session's shared work folder and read back.
 
     Cuts the lineage: what follows neither repeats the work nor depends on
-    the executors that did it.
+    the executors that did it.  Its shuffle files are of no more use then, and Spark
+    is told to remove them at once instead of when the driver next collects garbage.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, job)}/rows"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

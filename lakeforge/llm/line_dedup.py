@@ -146,7 +146,8 @@ def later_copies(texts: DataFrame, min_words: int) -> DataFrame:
     copied = small_side(written(copied.where("n > 1").drop("n"), "copied-texts"))
     later = F.when(F.col("none") > 0, F.col("doc_id").isNotNull()).otherwise(F.col("doc_id") > F.col("first"))
     enough = F.size(F.array_remove(F.split(F.translate("text", "\t\r\n", "   "), " "), "")) >= min_words
-    return written(long.join(copied, "text_key").where(later).where(enough).select("doc_id", "text_key").distinct(), "later-copies")
+    # Words are counted behind the join only: the condition names both sides, so it is not moved below it.
+    return written(long.join(copied, "text_key").where(F.when(F.col("none").isNotNull() & later, enough)).select("doc_id", "text_key").distinct(), "later-copies")
 
 
 def line_matches(texts: DataFrame, min_words: int, window: int) -> DataFrame:
