@@ -172,14 +172,16 @@ def repeated_runs(texts: DataFrame, min_words: int = 50, window: int = 2) -> Dat
     Earlier means a smaller doc_id, or an earlier place in the same document.
     """
     matches = line_matches(texts, min_words, window)
-    wanted = small_side(written(matches.select("doc_id", "text_key").union(matches.select("source_id", "source_key")).distinct(), "line-sources"))
-    involved = texts.join(wanted, same_document(texts, wanted), "left_semi").dropDuplicates(["doc_id", "text_key"])
-    involved = involved.select("doc_id", "text_key", text_lines(F.col("text")).alias("lines"))
+    sides = matches.select("doc_id", "text_key", F.lit(True).alias("later")).union(matches.select("source_id", "source_key", F.lit(False)))
+    wanted = sides.groupBy("doc_id", "text_key").agg(F.bool_or("later").alias("later"), F.bool_or(~F.col("later")).alias("earlier"))
+    wanted = small_side(written(wanted.toDF("_doc", "_key", "later", "earlier"), "line-sources"))
+    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    involved = texts.join(wanted, same_doc).dropDuplicates(["doc_id", "text_key"])
+    involved = involved.select("doc_id", "text_key", "later", "earlier", text_lines(F.col("text")).alias("lines"))
     involved = written(involved.select("*", F.transform("lines", lambda x: F.xxhash64(plain(x))).alias("hashes"), F.transform("lines", lambda x: n_words(plain(x))).alias("counts")), "line-texts")
 
-    mine = involved.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
-    theirs = involved.select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
-    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    mine = involved.where("later").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
+    theirs = involved.where("earlier").select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
     runs = (
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))
