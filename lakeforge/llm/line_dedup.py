@@ -26,6 +26,8 @@ BLANKS = " \t\r\n"
 WIDE_PAIR = 4
 #: Stands where a text is cut; texts that hold it themselves are cut by the pattern instead.
 CUT = "\x01"
+#: What tells a run of repeated lines from all others, and its number of words.
+RUN = ("doc_id", "text_key", "source_id", "source_key", "shift", "first", "last", "n")
 
 
 def text_lines(text: Column) -> Column:
@@ -46,20 +48,32 @@ def n_words(line: Column) -> Column:
     return F.when(line == "", 0).otherwise(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
 
 
+def is_least(pairs: Column, i: Column, window: int) -> Column:
+    """Whether the hash at ``i`` is the first smallest of any ``window`` hashes in a row; a shorter list is one window."""
+    mine, found = F.get(pairs, i), F.lit(False)
+    for first in range(1 - window, 1):
+        least = (i + first == 0) | ((i + first > 0) & (i + first + window <= F.size(pairs)))
+        for other in range(first, first + window):
+            if other:
+                theirs = F.get(pairs, i + other)
+                least &= F.coalesce(mine < theirs if other < 0 else mine <= theirs, F.lit(True))
+        found |= least
+    return found
+
+
 def fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     """(doc_id, text_key, key, at) of the window minima over pairs of lines, of pairs that fill most of a passage, and of lines of ``min_words`` words or more."""
     read = texts.where(F.octet_length("text") >= 2 * min_words - 1)
     read = read.select("doc_id", "text_key", F.transform(text_lines(F.col("text")), plain).alias("_lines"))
-    long = F.transform("_lines", lambda x, i: F.when(F.octet_length(x) >= 2 * min_words - 1, F.when(n_words(x) >= min_words, F.struct(F.xxhash64(x, F.lit(min_words)).alias("key"), i.alias("at")))))
-    read = read.select("doc_id", "text_key", F.array_compact(long).alias("_long"), F.transform("_lines", lambda x: F.xxhash64(x)).alias("_hashes"), F.transform("_lines", lambda x: F.octet_length(x)).alias("_sizes"))
-    pairs = F.transform("_hashes", lambda h, i: F.struct(F.xxhash64(h, F.get("_hashes", i + 1)).alias("key"), i.alias("at")))
-    read = read.where("size(_hashes) > 1 or size(_long) > 0").select("doc_id", "text_key", "_long", "_sizes", F.slice(pairs, 1, F.size("_hashes") - 1).alias("_pairs"))
-    full = F.slice("_pairs", 1, F.greatest(F.size("_pairs") - window + 1, F.lit(1)))
-    least = lambda x, i: F.least(x, *[F.get("_pairs", i + k) for k in range(1, window)]) if window > 1 else x
-    wide = lambda x: F.get("_sizes", x["at"]) + F.get("_sizes", x["at"] + 1) >= WIDE_PAIR * min_words
-    read = read.select("doc_id", "text_key", "_sizes", F.concat("_long", F.filter("_pairs", wide)).alias("_long"), F.transform(full, least).alias("_least"))
-    chosen = F.filter("_least", lambda x, i: x.isNotNull() & ~F.coalesce(F.get("_least", i - 1)["at"] == x["at"], F.lit(False)) & ~wide(x))
-    return read.select("doc_id", "text_key", F.inline(F.concat(chosen, "_long")))
+    read = read.select("doc_id", "text_key", "_lines", F.transform("_lines", lambda x: F.xxhash64(x)).alias("_hashes"), F.transform("_lines", lambda x: F.octet_length(x)).alias("_sizes"))
+    long = F.array_compact(F.transform("_sizes", lambda n, i: F.when(n >= 2 * min_words - 1, i)))
+    long = F.filter(long, lambda i: n_words(F.get("_lines", i)) >= min_words)
+    long = F.transform(long, lambda i: F.struct(F.xxhash64(F.get("_lines", i), F.lit(min_words)).alias("key"), i.alias("at")))
+    pairs = F.transform(F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get("_hashes", i + 1)))
+    read = read.select("doc_id", "text_key", "_sizes", long.alias("_long"), pairs.alias("_pairs"))
+    wide = lambda i: F.get("_sizes", i) + F.get("_sizes", i + 1) >= WIDE_PAIR * min_words
+    chosen = F.transform("_pairs", lambda key, i: F.when(wide(i) | is_least(F.col("_pairs"), i, window), F.struct(key.alias("key"), i.alias("at"))))
+    return read.select("doc_id", "text_key", F.inline(F.concat("_long", F.array_compact(chosen))))
 
 
 def equal_words(a: Column, b: Column, from_end: bool) -> Column:
@@ -75,33 +89,60 @@ def equal_words(a: Column, b: Column, from_end: bool) -> Column:
 
 
 def shared_runs(match: Column, min_words: int) -> Column:
-    """Runs of lines of ``_mine`` equal to lines ``shift`` earlier in ``_theirs``, with the words common beyond both ends.
+    """Runs of lines whose hashes in ``_mine`` equal those ``shift`` lines earlier in ``_theirs``.
 
     Lines are compared as far from the fingerprints found at this shift as a passage of one-word lines would reach.
+    ``before`` and ``after`` tell whether both texts have a line beside the run, whose words may be common in part.
     Runs that would be too short even with the whole lines beside them are left out.
     """
     shift = match["shift"]
-    mine, theirs = (lambda i: F.get("_mine", i)), (lambda i: F.get("_theirs", i - shift))
     low = F.greatest(shift, F.lit(0), match["from"] - min_words)
     high = F.least(F.size("_mine"), F.size("_theirs") + shift, match["to"] + 2 + min_words)
-    inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(F.get("_my_hashes", i) == F.get("_their_hashes", i - shift), F.lit(False)))
+    inner = F.filter(F.sequence(low, F.greatest(high - 1, low)), lambda i: ~F.coalesce(F.get("_mine", i) == F.get("_theirs", i - shift), F.lit(False)))
     breaks = F.concat(F.array(low - 1), inner, F.array(high))
 
     def between(stops: Column) -> Column:
-        words = lambda a, b: F.aggregate(F.slice("_my_counts", a + 1, b - a + 1), F.lit(0), lambda acc, n: acc + n)
+        words = lambda a, b: F.aggregate(F.slice("_counts", a + 1, b - a + 1), F.lit(0), lambda acc, n: acc + n)
         gaps = F.transform(stops, lambda b, j: F.struct((b + 1).alias("first"), (F.get(stops, j + 1) - 1).alias("last")))
         gaps = F.filter(gaps, lambda r: F.when(r["last"] >= r["first"], words(F.greatest(r["first"] - 1, F.lit(0)), r["last"] + 1) >= min_words).otherwise(False))
         return F.transform(gaps, lambda r: F.struct(
+            shift.alias("shift"),
             r["first"].alias("first"),
             r["last"].alias("last"),
-            F.when(r["first"] > low, equal_words(mine(r["first"] - 1), theirs(r["first"] - 1), True)).otherwise(0).alias("words_before"),
-            F.when(r["last"] + 1 < high, equal_words(mine(r["last"] + 1), theirs(r["last"] + 1), False)).otherwise(0).alias("words_after"),
             words(r["first"], r["last"]).alias("n"),
+            (r["first"] > low).alias("before"),
+            (r["last"] + 1 < high).alias("after"),
         ))
 
     return F.flatten(F.transform(F.array(breaks), between))
 
 
+def with_edge_words(runs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``runs`` with words_before and words_after: how many words the lines beside a run have in common with those beside its source.
+
+    Only these lines are fetched from the texts, each once however many runs ask for it.
+    """
+    edge = lambda at, leads: F.struct(at.alias("at"), (at - F.col("shift")).alias("source_at"), F.lit(leads).alias("leads"))
+    edges = F.array_compact(F.array(F.when(F.col("before"), edge(F.col("first") - 1, True)), F.when(F.col("after"), edge(F.col("last") + 1, False))))
+    edges = runs.select(*RUN, F.inline(edges))
+    asked = edges.select("doc_id", "text_key", "at").union(edges.select("source_id", "source_key", "source_at"))
+    asked = written(asked.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("asked")), "edge-places")
+    found = texts.join(asked.toDF("_doc", "_key", "asked"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+    # The text is cut once, outside the loop over the lines asked for.
+    lines = F.transform(F.array(text_lines(F.col("text"))), lambda cut: F.transform("asked", lambda at: F.struct(at.alias("_at"), plain(F.get(cut, at)).alias("line"))))
+    lines = written(found.select("_doc", "_key", F.inline(F.flatten(lines))).dropDuplicates(["_doc", "_key", "_at"]), "edge-lines")
+
+    def beside(rows: DataFrame, doc: str, key: str, at: str, name: str) -> DataFrame:
+        same = F.col(doc).eqNullSafe(F.col("_doc")) & (F.col(key) == F.col("_key")) & (F.col(at) == F.col("_at"))
+        return rows.join(lines, same).drop("_doc", "_key", "_at").withColumnRenamed("line", name)
+
+    both = beside(beside(edges, "doc_id", "text_key", "at", "_mine"), "source_id", "source_key", "source_at", "_theirs")
+    common = lambda leads: F.when(F.col("leads") == leads, equal_words(F.col("_mine"), F.col("_theirs"), leads)).otherwise(0)
+    counted = both.select(*RUN, common(True).alias("words_before"), common(False).alias("words_after"))
+    alone = runs.select(*RUN, F.lit(0).alias("words_before"), F.lit(0).alias("words_after"))
+    return counted.union(alone).groupBy(*RUN).agg(F.max("words_before").alias("words_before"), F.max("words_after").alias("words_after"))
+
+
 def joined_runs(runs: Column) -> Column:
     """Runs that overlap or touch made one, in order of their lines."""
     ends = ("first", "last", "words_before", "words_after")
@@ -167,30 +208,31 @@ def line_matches(texts: DataFrame, min_words: int, window: int) -> DataFrame:
 
 
 def repeated_runs(texts: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
-    """(doc_id, text_key, runs, text) of the documents that repeat earlier text; ``text`` is what is left.
+    """(doc_id, text_key, runs) of the documents that repeat earlier text: the runs to cut, in order.
 
     Earlier means a smaller doc_id, or an earlier place in the same document.
+    Texts are compared by the hashes of their lines; the lines themselves are read only beside a run.
     """
     matches = line_matches(texts, min_words, window)
     sides = matches.select("doc_id", "text_key", F.lit(True).alias("later")).union(matches.select("source_id", "source_key", F.lit(False)))
     wanted = sides.groupBy("doc_id", "text_key").agg(F.bool_or("later").alias("later"), F.bool_or(~F.col("later")).alias("earlier"))
     wanted = small_side(written(wanted.toDF("_doc", "_key", "later", "earlier"), "line-sources"))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
-    involved = texts.join(wanted, same_doc).dropDuplicates(["doc_id", "text_key"])
-    involved = involved.select("doc_id", "text_key", "later", "earlier", text_lines(F.col("text")).alias("lines"))
-    involved = written(involved.select("*", F.transform("lines", lambda x: F.xxhash64(plain(x))).alias("hashes"), F.transform("lines", lambda x: n_words(plain(x))).alias("counts")), "line-texts")
+    lines = texts.join(wanted, same_doc).select("_doc", "_key", "later", "earlier", F.transform(text_lines(F.col("text")), plain).alias("lines"))
+    hashed = lines.select("_doc", "_key", "later", "earlier", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"), F.transform("lines", n_words).alias("counts"))
+    hashed = written(hashed.dropDuplicates(["_doc", "_key"]), "line-hashes")
 
-    mine = involved.where("later").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("lines").alias("_mine"), F.col("hashes").alias("_my_hashes"), F.col("counts").alias("_my_counts"))
-    theirs = involved.where("earlier").select(F.col("doc_id").alias("_other"), F.col("text_key").alias("_other_key"), F.col("lines").alias("_theirs"), F.col("hashes").alias("_their_hashes"))
-    runs = (
+    mine = hashed.where("later").select("_doc", "_key", F.col("hashes").alias("_mine"), F.col("counts").alias("_counts"))
+    theirs = hashed.where("earlier").select(F.col("_doc").alias("_other"), F.col("_key").alias("_other_key"), F.col("hashes").alias("_theirs"))
+    runs = written(
         matches.join(mine, same_doc)
         .join(theirs, F.col("source_id").eqNullSafe(F.col("_other")) & (F.col("source_key") == F.col("_other_key")))
-        .select("doc_id", "text_key", F.explode(F.flatten(F.transform("shifts", lambda match: shared_runs(match, min_words)))).alias("run"))
-        .where(F.col("run.n") + F.col("run.words_before") + F.col("run.words_after") >= min_words)
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(*[F.col("run")[c].alias(c) for c in ("first", "last", "words_before", "words_after")])).alias("runs"))
+        .select("doc_id", "text_key", "source_id", "source_key", F.inline(F.flatten(F.transform("shifts", lambda match: shared_runs(match, min_words))))),
+        "line-runs",
     )
-    cut = mine.join(runs, same_doc).select("doc_id", "text_key", "_mine", joined_runs(F.col("runs")).alias("runs"))
-    return cut.select("doc_id", "text_key", F.size("runs").alias("n_runs"), remaining(F.col("_mine"), F.col("runs")).alias("text"))
+    long = with_edge_words(runs, texts).where(F.col("n") + F.col("words_before") + F.col("words_after") >= min_words)
+    found = long.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "last", "words_before", "words_after")).alias("runs"))
+    return found.select("doc_id", "text_key", joined_runs(F.col("runs")).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
@@ -206,12 +248,17 @@ def without_repeats(docs: DataFrame, min_words: int = 50, window: int = 2) -> Da
     texts = keyed(docs).where(F.col("text").isNotNull())
     copies = later_copies(texts, min_words)
     seen = small_side(copies)
-    changed = repeated_runs(texts.join(seen, same_document(texts, seen), "left_anti"), min_words, window)
-    changed = written(changed.unionByName(copies.withColumns({"n_runs": F.lit(1), "text": F.lit("")})), "line-dedup")
-    rows, ids = as_rows(docs), small_side(changed.select("doc_id", "text_key"))
-    changed = changed.toDF("_doc", "_key", "_runs", "_left")
-    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("text", "n_runs")]
-    same = rows.join(ids, same_document(rows, ids), "left_anti").select(*others, F.col("row")["text"].alias("text"), F.lit(0).alias("n_runs"))
-    cut = rows.join(ids, same_document(rows, ids), "left_semi")
-    cut = cut.join(changed, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
-    return same.unionByName(cut.select(*others, F.col("_left").alias("text"), F.col("_runs").alias("n_runs")))
+    runs = repeated_runs(texts.join(seen, same_document(texts, seen), "left_anti"), min_words, window)
+    # A copy has no runs of its own: all of it goes.
+    cut = written(runs.unionByName(copies, allowMissingColumns=True).withColumn("n_runs", F.coalesce(F.size("runs"), F.lit(1))), "line-dedup")
+    rows, cut = as_rows(docs), cut.toDF("_doc", "_key", "_runs", "_n")
+    text = F.col("row")["text"]
+    left = F.get(F.transform(F.array(text_lines(text)), lambda lines: remaining(lines, F.col("_runs"))), F.lit(0))
+    same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    left = rows.join(cut, same_doc, "left").select(
+        "row",
+        F.when(F.col("_n").isNull(), text).when(F.col("_runs").isNull(), "").otherwise(left).alias("text"),
+        F.coalesce("_n", F.lit(0)).alias("n_runs"),
+    )
+    # Names of the caller's columns come last, where no expression can take them for its own.
+    return left.select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("text", "n_runs")], "text", "n_runs")
