@@ -26,6 +26,8 @@ BLANKS = " \t\r\n"
 WIDE_PAIR = 4
 #: Stands where a text is cut; texts that hold it themselves are cut by the pattern instead.
 CUT = "\x01"
+#: Places or runs, some tens of bytes each, that are sent to all executors at most.
+LISTED = 4_000_000
 #: What tells a run of repeated lines from all others, and its number of words.
 RUN = ("doc_id", "text_key", "source_id", "source_key", "shift", "first", "last", "n")
 
@@ -76,13 +78,19 @@ def fingerprints(texts: DataFrame, window: int, min_words: int) -> DataFrame:
     return read.select("doc_id", "text_key", F.inline(F.concat("_long", F.array_compact(chosen))))
 
 
+def small_lists(df: DataFrame, items: str) -> DataFrame:
+    """A written table marked for broadcast only if its rows and the entries of its lists ``items`` are few together."""
+    size = df.agg(F.sum(F.coalesce(F.size(items), F.lit(0)) + 1).alias("n")).first()["n"]
+    return F.broadcast(df) if (size or 0) <= LISTED else df
+
+
 def equal_words(a: Column, b: Column, from_end: bool) -> Column:
-    """How many words two lines have in common at their start, or at their end.
+    """How many words two lines without blanks around them have in common at their start, or at their end.
 
     Most lines differ in the very word that comes first, up to a space; those are not cut into words.
     """
-    nearest = lambda line: F.substring_index(plain(line), " ", -1 if from_end else 1)
-    words = lambda line: F.array_remove(F.split(plain(line), " "), "")
+    nearest = lambda line: F.substring_index(line, " ", -1 if from_end else 1)
+    words = lambda line: F.array_remove(F.split(line, " "), "")
     turned = (lambda line: F.reverse(words(line))) if from_end else words
     equal = F.zip_with(turned(a), turned(b), lambda x, y: x.eqNullSafe(y))
     return F.when(nearest(a) != nearest(b), 0).otherwise(F.array_position(F.concat(equal, F.array(F.lit(False))), False) - 1).cast("int")
@@ -126,8 +134,8 @@ def with_edge_words(runs: DataFrame, texts: DataFrame) -> DataFrame:
     edges = F.array_compact(F.array(F.when(F.col("before"), edge(F.col("first") - 1, True)), F.when(F.col("after"), edge(F.col("last") + 1, False))))
     edges = runs.select(*RUN, F.inline(edges))
     asked = edges.select("doc_id", "text_key", "at").union(edges.select("source_id", "source_key", "source_at"))
-    asked = written(asked.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("asked")), "edge-places")
-    found = texts.join(asked.toDF("_doc", "_key", "asked"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
+    asked = written(asked.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("asked")).toDF("_doc", "_key", "asked"), "edge-places")
+    found = texts.join(small_lists(asked, "asked"), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")))
     # The text is cut once, outside the loop over the lines asked for.
     lines = F.transform(F.array(text_lines(F.col("text"))), lambda cut: F.transform("asked", lambda at: F.struct(at.alias("_at"), plain(F.get(cut, at)).alias("line"))))
     lines = written(found.select("_doc", "_key", F.inline(F.flatten(lines))).dropDuplicates(["_doc", "_key", "_at"]), "edge-lines")
@@ -251,7 +259,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50, window: int = 2) -> Da
     runs = repeated_runs(texts.join(seen, same_document(texts, seen), "left_anti"), min_words, window)
     # A copy has no runs of its own: all of it goes.
     cut = written(runs.unionByName(copies, allowMissingColumns=True).withColumn("n_runs", F.coalesce(F.size("runs"), F.lit(1))), "line-dedup")
-    rows, cut = as_rows(docs), cut.toDF("_doc", "_key", "_runs", "_n")
+    rows, cut = as_rows(docs), small_lists(cut.toDF("_doc", "_key", "_runs", "_n"), "_runs")
     text = F.col("row")["text"]
     left = F.get(F.transform(F.array(text_lines(text)), lambda lines: remaining(lines, F.col("_runs"))), F.lit(0))
     same_doc = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
