@@ -110,17 +110,17 @@ def shared_runs(match: Column, min_words: int) -> Column:
     breaks = F.concat(F.array(low - 1), inner, F.array(high))
 
     def between(stops: Column) -> Column:
-        words = lambda a, b: F.aggregate(F.slice("_counts", a + 1, b - a + 1), F.lit(0), lambda acc, n: acc + n)
         gaps = F.transform(stops, lambda b, j: F.struct((b + 1).alias("first"), (F.get(stops, j + 1) - 1).alias("last")))
-        gaps = F.filter(gaps, lambda r: F.when(r["last"] >= r["first"], words(F.greatest(r["first"] - 1, F.lit(0)), r["last"] + 1) >= min_words).otherwise(False))
-        return F.transform(gaps, lambda r: F.struct(
+        runs = F.transform(F.filter(gaps, lambda r: r["last"] >= r["first"]), lambda r: F.struct(
             shift.alias("shift"),
             r["first"].alias("first"),
             r["last"].alias("last"),
-            words(r["first"], r["last"]).alias("n"),
+            F.aggregate(F.slice("_counts", r["first"] + 1, r["last"] - r["first"] + 1), F.lit(0), lambda acc, n: acc + n).alias("n"),
             (r["first"] > low).alias("before"),
             (r["last"] + 1 < high).alias("after"),
         ))
+        beside = lambda i: F.coalesce(F.get("_counts", i), F.lit(0))
+        return F.filter(runs, lambda r: beside(r["first"] - 1) + r["n"] + beside(r["last"] + 1) >= min_words)
 
     return F.flatten(F.transform(F.array(breaks), between))
 
