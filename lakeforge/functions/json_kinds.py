@@ -18,6 +18,16 @@ KINDS = ("string", "number", "boolean", "null", "object", "array")
 END_MARK = "end-of-json-text-5b1f0c"
 
 
+def listed(text: Column) -> Column:
+    """The text as the first element of a list that ends with a mark, to be read by ``listed_value``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+
+
+def listed_value(v: Column) -> Column:
+    """The one JSON value of a text read by ``listed``; NULL when the text as a whole is not one."""
+    return F.when(F.try_variant_get(v, "$[1]", "string") == END_MARK, F.variant_get(v, "$[0]", "variant"))
+
+
 def parse(text: Column) -> Column:
     """Text to variant; NULL when the text as a whole is not one valid JSON value.
 
@@ -25,8 +35,7 @@ def parse(text: Column) -> Column:
     therefore parsed as the first element of a list, and the mark behind it must
     come second: junk, a second value or a stray bracket displaces it.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    return F.when(F.try_variant_get(listed, "$[1]", "string") == END_MARK, F.variant_get(listed, "$[0]", "variant"))
+    return listed_value(listed(text))
 
 
 def field(v: Column, name: str) -> Column:

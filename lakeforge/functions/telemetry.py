@@ -2,7 +2,7 @@
 
 The same expressions serve the batch and the streaming Silver job: each
 function maps a DataFrame to a DataFrame with no action and no shuffle, so
-Catalyst collapses the whole chain into one projection next to the scan.
+the whole chain runs in the tasks that scan the events.
 """
 
 from __future__ import annotations
@@ -61,10 +61,14 @@ def parse_events(
     columns carried through unchanged (for example an arrival time).
 
     The text is parsed once; each field's value and variant type are
-    projected once and then converted, so no field is looked up twice.
+    projected once and then converted, so no field is looked up twice.  The
+    parsed value passes through ``explode`` as a list of one: Spark would
+    otherwise move later filters on the fields below the parsing, and parse
+    the text again for every mention of a field.
     """
     keep = keep or []
-    parsed = df.select(*keep, J.parse(F.col(column)).alias("_v"))
+    read = df.select(*keep, J.listed(F.col(column)).alias("_l")).select(*keep, J.listed_value(F.col("_l")).alias("_v"))
+    parsed = read.select(*keep, F.explode(F.array("_v")).alias("_v"))
     values = parsed.select(
         *keep, *[J.field(F.col("_v"), name).alias(f"_f{i}") for i, (name, _) in enumerate(fields)]
     )
