@@ -8,11 +8,12 @@ import io
 import pytest
 
 from lakeforge.functions.telemetry import refine
-from lakeforge.operators import scd2
+from lakeforge.operators import analytics, scd2
 
 #: What is computed from Silver rows, by the job it belongs to.
 STEPS = {
     "dim_driver_daily_replay": lambda silver: scd2.daily_members(silver, "2026-03-01", "2026-03-30"),
+    "vehicle_daily_distance": analytics.vehicle_daily_distance,
 }
 
 
