@@ -173,10 +173,9 @@ def odometer_regressions(silver: DataFrame) -> DataFrame:
 
 def top_vehicles_by_readings(silver: DataFrame, n: int = 10) -> DataFrame:
     """The n vehicles with the most distinct readings (ties by id) and their share of all readings."""
-    r = vehicle_readings(silver)
-    counts = r.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readings"))
+    counts = vehicle_readings(silver).groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("readings"))
     top = counts.orderBy(F.desc("readings"), F.asc("vehicle_id")).limit(n)
-    total = r.agg(F.count(F.lit(1)).alias("_total")).withColumn("_g", F.lit(0))
+    total = counts.agg(F.sum("readings").alias("_total")).withColumn("_g", F.lit(0))
     top = top.withColumn("_g", F.lit(0)).join(F.broadcast(total), "_g")
     w = Window.orderBy(F.desc("readings"), F.asc("vehicle_id"))
     return top.select(
