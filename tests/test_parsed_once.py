@@ -14,6 +14,7 @@ from lakeforge.operators import analytics, scd2
 STEPS = {
     "dim_driver_daily_replay": lambda silver: scd2.daily_members(silver, "2026-03-01", "2026-03-30"),
     "vehicle_daily_distance": analytics.vehicle_daily_distance,
+    "driver_vehicle_pairs": analytics.driver_vehicle_pairs,
 }
 
 
