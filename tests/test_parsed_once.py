@@ -15,6 +15,7 @@ STEPS = {
     "dim_driver_daily_replay": lambda silver: scd2.daily_members(silver, "2026-03-01", "2026-03-30"),
     "vehicle_daily_distance": analytics.vehicle_daily_distance,
     "driver_vehicle_pairs": analytics.driver_vehicle_pairs,
+    "latest_vehicle_state": analytics.latest_vehicle_state,
 }
 
 
