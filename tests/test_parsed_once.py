@@ -19,13 +19,26 @@ STEPS = {
 }
 
 
+def _plan(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain(mode="formatted")
+    return text.getvalue()
+
+
 @pytest.mark.parametrize("name", STEPS)
 def test_text_is_parsed_once(spark, name):
-    # An event made up for the test.
-    event = '{"vehicle_id": "V1", "driver_id": "D1", "driver_name": "Ann", "station_id": "S1", "timestamp": "2026-03-02T10:00:00"}'
-    out = STEPS[name](refine(spark.createDataFrame([(event,), ("no json",)], "raw_json string")))
-    plan = io.StringIO()
-    with contextlib.redirect_stdout(plan):
-        out.explain(mode="formatted")
-    assert plan.getvalue().count("parseJson") == 1
+    # Events made up for the test: one reading sent twice, with two names of its station.
+    event = '{"vehicle_id": "V1", "driver_id": "D1", "station_id": "S1", "station_name": "%s", "timestamp": "2026-03-02T10:00:00"}'
+    out = STEPS[name](refine(spark.createDataFrame([(event % "A",), (event % "B",), ("no json",)], "raw_json string")))
+    assert _plan(out).count("parseJson") == 1
     assert out.count() == 1
+
+
+def test_total_readings_come_from_the_counts_per_vehicle(spark):
+    # Events made up for the test.
+    event = '{"vehicle_id": "V%d", "timestamp": "2026-03-02T10:00:0%d"}'
+    silver = refine(spark.createDataFrame([(event % (i // 3, i),) for i in range(4)], "raw_json string"))
+    out = analytics.top_vehicles_by_readings(silver)
+    assert [tuple(r) for r in out.collect()] == [(1, "V0", 3, 0.75), (2, "V1", 1, 0.25)]
+    assert "ReusedExchange" in _plan(out)
