@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,15 +124,18 @@ def ingestion_lag_percentiles(records: DataFrame, accuracy: int = 1000) -> DataF
     )
 
 
-def charging_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def charging_sessions(
+    silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Maximal runs of a vehicle's consecutive charging readings at one station.
 
     Readings are ordered by (timestamp, station_id, soc); a non-charging
     reading, another station or a gap over ``gap_seconds`` ends a session.
     Each vehicle's sequence is split by event minute (see ``sequences``).
+    ``store`` may keep rows that are read more than once as a table.
     """
     order = ["timestamp", "station_id", "soc", "driver_id", "power_kw", "odo_km", "speed_kmh", "distance_delta_km"]
-    r = vehicle_readings(silver).select("vehicle_id", *order, "is_charging")
+    r = store(vehicle_readings(silver).select("vehicle_id", *order, "is_charging"))
     bucket = sequence_bucket()
     r = with_previous(r, "vehicle_id", bucket, order, ["timestamp", "station_id", "is_charging"])
     gap = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
@@ -141,7 +146,7 @@ def charging_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         | (gap > gap_seconds * 1_000_000)
     )
     r = r.withColumn("_start", F.when(starts, F.struct(*[F.col(c) for c in order])))
-    r = last_marker(r.where("is_charging"), "vehicle_id", bucket, order, "_start", "_session")
+    r = last_marker(store(r.where("is_charging")), "vehicle_id", bucket, order, "_start", "_session")
     first = F.struct(*[F.col(c) for c in order])
     out = r.groupBy("vehicle_id", "_session").agg(
         F.first("station_id").alias("station_id"),
@@ -163,10 +168,13 @@ def charging_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     )
 
 
-def odometer_regressions(silver: DataFrame) -> DataFrame:
-    """Readings whose odometer is below the vehicle's previous reading (ordered by time, odometer)."""
+def odometer_regressions(silver: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Readings whose odometer is below the vehicle's previous reading (ordered by time, odometer).
+
+    ``store`` may keep rows that are read more than once as a table.
+    """
     order = ["timestamp", "odo_km"]
-    r = vehicle_readings(silver).select("vehicle_id", *order)
+    r = store(vehicle_readings(silver).select("vehicle_id", *order))
     r = with_previous(r, "vehicle_id", sequence_bucket(), order, ["odo_km"])
     return r.where(F.col("odo_km") < F.col("prev_odo_km")).select("vehicle_id", "timestamp", "prev_odo_km", "odo_km")
 

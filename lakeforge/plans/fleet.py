@@ -43,11 +43,11 @@ def ingestion_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charging_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.charging_sessions(inp.silver(spark, folder))
+    return analytics.charging_sessions(inp.silver(spark, folder), store=lambda rows: inp.stored(rows, "session-readings"))
 
 
 def odometer_regressions(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.odometer_regressions(inp.silver(spark, folder))
+    return analytics.odometer_regressions(inp.silver(spark, folder), store=lambda rows: inp.stored(rows, "odometer-readings"))
 
 
 def top_vehicles_by_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,11 +49,16 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return refine(bronze(spark, folder))
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` stored as a table, for jobs that read them more than once: they are computed a single time."""
+    path = f"{new_run_dir(rows.sparkSession, job)}/rows"
+    write_snapshot(rows, path)
+    return read_table(rows.sparkSession, path)
+
+
 def written_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver stored as a table, for jobs that read it more than once: the events are parsed a single time."""
-    path = f"{new_run_dir(spark, 'silver')}/rows"
-    write_snapshot(silver(spark, folder), path)
-    return read_table(spark, path)
+    """Silver stored as a table: the events are parsed a single time."""
+    return stored(silver(spark, folder), "silver")
 
 
 def silver_arrivals(spark: SparkSession, folder: str) -> DataFrame:

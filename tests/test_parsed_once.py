@@ -9,6 +9,7 @@ import pytest
 
 from lakeforge.functions.telemetry import refine
 from lakeforge.operators import analytics, scd2
+from lakeforge.plans import inputs
 
 #: What is computed from Silver rows, by the job it belongs to.
 STEPS = {
@@ -35,6 +36,16 @@ def test_text_is_parsed_once(spark, name):
     assert out.count() == 1
 
 
+@pytest.mark.parametrize("sequence", [analytics.odometer_regressions])
+def test_ordered_readings_are_computed_once(spark, sequence):
+    # Events made up for the test.
+    event = '{"vehicle_id": "V1", "station_id": "S1", "odo_km": %d, "is_charging": true, "timestamp": "2026-03-02T10:0%d:00"}'
+    silver = refine(spark.createDataFrame([(event % (9 - i, i),) for i in range(3)], "raw_json string"))
+    out = sequence(silver, store=lambda rows: inputs.stored(rows, "readings"))
+    assert "parseJson" not in _plan(out)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, sequence(silver).collect())) != []
+
+
 def test_total_readings_come_from_the_counts_per_vehicle(spark):
     # Events made up for the test.
     event = '{"vehicle_id": "V%d", "timestamp": "2026-03-02T10:00:0%d"}'
