@@ -36,7 +36,7 @@ def test_text_is_parsed_once(spark, name):
     assert out.count() == 1
 
 
-@pytest.mark.parametrize("sequence", [analytics.odometer_regressions])
+@pytest.mark.parametrize("sequence", [analytics.odometer_regressions, analytics.charging_sessions])
 def test_ordered_readings_are_computed_once(spark, sequence):
     # Events made up for the test.
     event = '{"vehicle_id": "V1", "station_id": "S1", "odo_km": %d, "is_charging": true, "timestamp": "2026-03-02T10:0%d:00"}'
