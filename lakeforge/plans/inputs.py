@@ -62,14 +62,9 @@ def written_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows with the minute they arrived in.
-
-    They are stored once, since the watermark and the rows it applies to both come from them.
-    """
-    path = f"{new_run_dir(spark, 'silver-arrivals')}/rows"
+    """Silver rows with the minute they arrived in."""
     rows = refine(spread(bronze_with_arrival(spark, folder)), keep=["_arrival"])
-    write_snapshot(rows.withColumn(MINUTE, F.date_trunc("minute", "_arrival")).drop("_arrival"), path)
-    return read_table(spark, path)
+    return rows.withColumn(MINUTE, F.date_trunc("minute", "_arrival")).drop("_arrival")
 
 
 def arrivals_until(spark: SparkSession, folder: str, ends: list[str | None], bronze: str) -> Iterator[None]:

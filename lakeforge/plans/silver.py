@@ -84,8 +84,9 @@ def restore_late_readings(silver: DataFrame, path: str) -> DataFrame:
     ``silver`` holds all readings with their arrival minute; what the table lacks of them came too late
     for the stream.  Running this again adds nothing.
     """
-    found = lateness.first_readings(silver).withColumns({"event_date": F.to_date("timestamp"), "restored": F.lit(True)})
-    tables.append_missing(found, path, ["vehicle_id", "timestamp"], partition_by=["event_date"])
+    late = tables.missing_rows(silver, path, ["vehicle_id", "timestamp"])
+    found = lateness.first_readings(late).withColumns({"event_date": F.to_date("timestamp"), "restored": F.lit(True)})
+    found.write.mode("append").partitionBy("event_date").parquet(path)
     return tables.read_evolved(silver.sparkSession, path).select(*TELEMETRY_COLUMNS, F.coalesce("restored", F.lit(False)).alias("restored"))
 
 
@@ -98,7 +99,8 @@ def silver_late_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Readings the de-duplicated Silver stream discards as late, with their minute's watermark and lateness."""
-    return lateness.late_rows(inp.silver_arrivals(spark, folder))
+    # Stored, since the watermark and the rows it applies to both come from them.
+    return lateness.late_rows(inp.stored(inp.silver_arrivals(spark, folder), "silver-arrivals"))
 
 
 def malformed_payload_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,16 +65,23 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
-def append_missing(rows: DataFrame, path: str, keys: list[str], among: Column | None = None, partition_by: list[str] | None = None) -> None:
-    """Append the rows whose key the table does not hold yet, so that an append can be repeated safely.
+def missing_rows(rows: DataFrame, path: str, keys: list[str], among: Column | None = None) -> DataFrame:
+    """The rows whose key the table at ``path`` does not hold; NULL equals NULL.
 
-    NULL equals NULL.  ``among`` says which stored rows can hold such keys, so that the others are not read.
-    ``rows`` must hold each key once.
+    ``among`` says which stored rows can hold such keys, so that the others are not read.
     """
     stored = read_or_empty(rows.sparkSession, path, rows.schema)
     stored = (stored if among is None else stored.where(among)).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys])
-    rows.join(stored, same, "left_anti").write.mode("append").partitionBy(*partition_by or []).parquet(path)
+    return rows.join(stored, same, "left_anti")
+
+
+def append_missing(rows: DataFrame, path: str, keys: list[str], among: Column | None = None, partition_by: list[str] | None = None) -> None:
+    """Append the rows whose key the table does not hold yet, so that an append can be repeated safely.
+
+    ``among`` is as for ``missing_rows``.  ``rows`` must hold each key once.
+    """
+    missing_rows(rows, path, keys, among).write.mode("append").partitionBy(*partition_by or []).parquet(path)
 
 
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
