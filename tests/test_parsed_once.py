@@ -8,7 +8,7 @@ import io
 import pytest
 
 from lakeforge.functions.telemetry import refine
-from lakeforge.operators import analytics, scd2
+from lakeforge.operators import analytics, quality, scd2
 from lakeforge.plans import inputs
 
 #: What is computed from Silver rows, by the job it belongs to.
@@ -17,6 +17,7 @@ STEPS = {
     "vehicle_daily_distance": analytics.vehicle_daily_distance,
     "driver_vehicle_pairs": analytics.driver_vehicle_pairs,
     "latest_vehicle_state": analytics.latest_vehicle_state,
+    "station_dim_conflicts": quality.station_conflicts,
 }
 
 
