@@ -18,6 +18,7 @@ STEPS = {
     "driver_vehicle_pairs": analytics.driver_vehicle_pairs,
     "latest_vehicle_state": analytics.latest_vehicle_state,
     "station_dim_conflicts": quality.station_conflicts,
+    "duplicate_reading_report": quality.duplicate_readings,
 }
 
 
