@@ -19,6 +19,7 @@ STEPS = {
     "latest_vehicle_state": analytics.latest_vehicle_state,
     "station_dim_conflicts": quality.station_conflicts,
     "duplicate_reading_report": quality.duplicate_readings,
+    "daily_active_counts": analytics.daily_active_counts,
 }
 
 
