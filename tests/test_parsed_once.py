@@ -10,6 +10,7 @@ import pytest
 from lakeforge.functions.telemetry import refine
 from lakeforge.operators import analytics, quality, scd2
 from lakeforge.plans import inputs
+from lakeforge.streaming import aggregates
 
 #: What is computed from Silver rows, by the job it belongs to.
 STEPS = {
@@ -20,6 +21,7 @@ STEPS = {
     "station_dim_conflicts": quality.station_conflicts,
     "duplicate_reading_report": quality.duplicate_readings,
     "daily_active_counts": analytics.daily_active_counts,
+    "stream_vehicle_latest_state": aggregates.vehicle_latest_state,
 }
 
 
