@@ -11,7 +11,7 @@ import json
 import sys
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Stands before a number; no text of a document can begin with it unescaped.
 NUMBER = "\x00"
+#: Documents that are taken apart together.
+PIECE = 200
 VALUES = T.StructType().add("value", T.StringType()).add("attributes", T.MapType(T.StringType(), T.StringType()))
 
 
@@ -47,7 +49,16 @@ def values_of(text: str | None) -> tuple[str | None, dict[str, str] | None]:
     return _plain(value), {k: _plain(v) for k, v in value.items()} if isinstance(value, dict) else None
 
 
-@F.pandas_udf(VALUES)
-def json_values(docs: pd.Series) -> pd.DataFrame:
-    """(value, attributes) of each document, to compare documents and their attributes by value."""
-    return pd.DataFrame([values_of(d) for d in docs], columns=["value", "attributes"])
+@F.arrow_udf(VALUES)
+def json_values(docs: pa.Array) -> pa.Array:
+    """(value, attributes) of each document, to compare documents and their attributes by value.
+
+    Only ``PIECE`` documents at a time are Python objects, which take many times the room of their text.
+    """
+    kind = pa.struct([("value", pa.string()), ("attributes", pa.map_(pa.string(), pa.string()))])
+    pieces = []
+    for start in range(0, len(docs), PIECE):
+        values = [values_of(doc) for doc in docs.slice(start, PIECE).to_pylist()]
+        rows = [{"value": value, "attributes": None if found is None else list(found.items())} for value, found in values]
+        pieces.append(pa.array(rows, kind))
+    return pa.concat_arrays(pieces) if pieces else pa.array([], kind)

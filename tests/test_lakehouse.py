@@ -5,12 +5,15 @@ from __future__ import annotations
 import collections
 import datetime as dt
 import json
+import tracemalloc
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
+from lakeforge.functions.json_values import json_values
 from lakeforge.operators import scd2, store
 from lakeforge.plans import documents, gold, inputs
 from lakeforge.session import new_run_dir
@@ -104,6 +107,18 @@ def test_drift_compares_by_value(spark):
     assert changes == {"text": "changed", "gone": "removed", "new": "added", "bad": "changed"}
 
 
+def test_documents_are_taken_apart_a_few_at_a_time():
+    # Documents made up for the test.
+    docs = pa.array(['{"n": %d, "fields": {%s}}' % (i, ", ".join(f'"f{k}": "{i * k}"' for k in range(50))) for i in range(5000)] + [None, "no json"])
+    tracemalloc.start()
+    got = json_values.func(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+    assert len(got) == 5002 and got[4321]["value"].as_py().startswith('{"fields":{"f0":"0","f1":"4321",')
+    assert [got[i].as_py() for i in (5000, 5001)] == [{"value": None, "attributes": None}, {"value": "no json", "attributes": None}]
+
+
 def test_drift_report_matches_a_plain_comparison(spark, small):
     """The store against the store after a sync, one document at a time."""
     number = lambda text: ("number", Decimal(text))
